@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brasa.functions.text import repair_number
 from brasa.operators import reports as R
 from brasa.operators.menu import categorize_by_keywords
 from brasa.operators.tickets import customer_totals, sale_basket_size as basket_size
@@ -286,3 +287,27 @@ def one_hot_payment(spark: SparkSession, root: str) -> DataFrame:
     main = ["Efectivo", "Yape", "Plin", "Tarjeta", "Transferencia"]
     ordered = [lv for lv in main if lv in levels] + [lv for lv in levels if lv not in main]
     return R.one_hot(cur, "pay_method", "pm_", ordered, "ticket_id")
+
+
+def staff_workload(spark: SparkSession, root: str) -> DataFrame:
+    orders = table(spark, root, "purchase_orders").withColumn("total_cost", repair_number("total_cost"))
+    return R.staff_workload(current_tickets(spark, root), orders)
+
+
+def _repaired_cost_sql() -> str:
+    lead = "regexp_extract(regexp_replace(total_cost, '[^0-9.\\-]', '', 'g'), '^[0-9]*\\.?[0-9]*', 0)"
+    return f"CASE WHEN regexp_matches({lead}, '[0-9]') THEN TRY_CAST({lead} AS DOUBLE) END"
+
+
+STAFF_WORKLOAD_SQL = with_ctes(CURRENT_TICKETS_CTE, f"""s AS (
+  SELECT staff_name, count(*) AS sales, sum(total) AS st, round(avg(total), 2) AS mt FROM cur
+  WHERE staff_name IS NOT NULL GROUP BY 1
+), p AS (
+  SELECT staff_name, count(*) AS orders, sum({_repaired_cost_sql()}) AS cost FROM purchase_orders
+  WHERE staff_name IS NOT NULL GROUP BY 1
+)""", body="""
+SELECT coalesce(s.staff_name, p.staff_name) AS staff_name, CAST(coalesce(s.sales, 0) AS BIGINT) AS sales,
+  coalesce(s.st, 0) AS sales_total, coalesce(s.mt, 0) AS mean_ticket, CAST(coalesce(p.orders, 0) AS BIGINT) AS orders,
+  coalesce(p.cost, 0) AS cost, CAST(coalesce(s.sales, 0) + coalesce(p.orders, 0) AS BIGINT) AS actions,
+  coalesce(s.st, 0) + coalesce(p.cost, 0) AS amount
+FROM s FULL JOIN p ON s.staff_name = p.staff_name""")
