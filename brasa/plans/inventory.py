@@ -259,3 +259,51 @@ ROC_AUC_SQL = with_ctes(MOVES_CTE, RATES_CTE, ALERTS_CTE, PURCHASE_LINES_CTE, RE
   FROM (SELECT s FROM j WHERE label = 1) p, (SELECT s FROM j WHERE label = 0) n
 ), k AS (SELECT count(*) FILTER (WHERE label = 1) AS P, count(*) FILTER (WHERE label = 0) AS N FROM j)""", body="""
 SELECT CASE WHEN P > 0 AND N > 0 THEN w / (P * N) END AS auc, P AS positives, N AS negatives FROM pr, k""")
+
+
+# Smaller model sizes for the scheduled plans; the operators default to the full sizes.
+FOLD_TREES, FINAL_TREES, BOOST_ROUNDS = 100, 200, 30
+
+
+def _risk(spark: SparkSession, root: str):
+    from brasa.operators import models as M
+    feats = features(spark, root)
+    return M.stockout_risk(S.stock_training_grid(feats), feats)
+
+
+def stockout_risk(spark: SparkSession, root: str) -> DataFrame:
+    return _risk(spark, root)[0]
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    from brasa.operators import models as M
+    pairs = M.feature_importance(_risk(spark, root)[1], S.BASE_FEATURES)
+    ranked = sorted(pairs, key=lambda p: (-p[1], p[0]))
+    return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(ranked)], "feature string, importance double, rank int")
+
+
+def extended_grid(spark: SparkSession, root: str) -> DataFrame:
+    return S.stock_training_grid(features(spark, root), extended=True)
+
+
+def cross_validate_stockout(spark: SparkSession, root: str) -> DataFrame:
+    from brasa.operators import models as M
+    rows = M.cross_validate(extended_grid(spark, root), S.EXTENDED_FEATURES, "stock_id", fold_trees=FOLD_TREES,
+                            rounds=BOOST_ROUNDS)
+    folds = spark.createDataFrame(rows, "model string, fold int, f1 double")
+    return folds.groupBy("model").agg(F.avg("f1").alias("mean_f1"), F.stddev_samp("f1").alias("sd_f1"),
+                                      F.count(F.lit(1)).alias("folds"))
+
+
+def stockout_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Forest, boosted trees and ridge logistic regression on the extended features: cross-validated
+    F1 on a stratified 80% of the stock rows (with their grid levels) and metrics on the other 20%."""
+    from brasa.operators import models as M
+    feats = features(spark, root)
+    split = S.stratified_split(feats, "label", "stock_id")
+    grid = extended_grid(spark, root).join(split.select("stock_id", "is_train"), "stock_id")
+    rows = M.compare_classifiers(grid.where("is_train"), grid.where("NOT is_train"), S.EXTENDED_FEATURES, "stock_id",
+                                 final_trees=FINAL_TREES, fold_trees=FOLD_TREES, rounds=BOOST_ROUNDS)
+    return spark.createDataFrame(rows, "model string, cv_f1_mean double, cv_f1_sd double, tp bigint, fp bigint, fn bigint, "
+                                       "tn bigint, accuracy double, precision double, recall double, f1 double, "
+                                       "auc double, seconds double")
