@@ -248,3 +248,47 @@ def filled_slot_names(df: DataFrame, prefix: str, count: int) -> DataFrame:
     return reduce(DataFrame.union, [
         df.select(F.col(f"{prefix}{i}_name").alias("name")).where(is_filled("name")) for i in range(1, count + 1)
     ]).distinct()
+
+
+CAST_TABLES = [("ticket_payments", "payment_id"), ("purchase_orders", "order_id"), ("tickets", "ticket_id")]
+
+
+def cast_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per type conversion of the raw sheets' text columns, with examples and rows affected."""
+    from brasa.operators import staging as S
+    parts = []
+    for name, key in CAST_TABLES:
+        df = table(spark, root, name)
+        parts.append(S.cast_report(df, name, key, S.detected_conversions(df, name)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Table, row key and the column whose groups carry medians and fences.
+STAGE_TABLES = [("tickets", "ticket_id", "receipt_type"), ("ticket_payments", "payment_id", "pay_method"),
+                ("stock_moves", "move_id", "move_type"), ("purchase_orders", "order_id", "status"),
+                ("store_stock", "stock_id", "unit"), ("menu_products", "product_id", "category")]
+
+
+def staged_cleaning(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Cast, impute, clip and standardize every sheet; each stage is stored and read back by the next.
+
+    Returns one summary row per stage and table. The stages are written under
+    ``target`` (by default a new version in the shared checkpoint folder).
+    """
+    from brasa.operators import staging as S
+    from brasa.sources.store import new_version, shared_folder, write_snapshot
+    target = target or shared_folder(spark, "brasa-stages")
+    version = new_version()
+    summaries = []
+    for name, key, group in STAGE_TABLES:
+        raw = table(spark, root, name)
+        steps = [("cast", lambda d: S.cast_table(d, S.detected_conversions(d, name))),
+                 ("imputed", lambda d: S.impute_by_policy(d, group)),
+                 ("clipped", lambda d: S.winsorize_all(d, key, group)),
+                 ("standardized", lambda d: S.standardize_all(d, key))]
+        current = raw
+        for stage, step in steps:
+            path = write_snapshot(step(current), target, f"{name}_{stage}", version)
+            current = spark.read.parquet(path)
+            summaries.append(S.stage_summary(current, stage, name, key))
+    return reduce(DataFrame.unionByName, summaries)
