@@ -38,7 +38,9 @@ WINDOW = 35
 ANCHOR = 12
 HOT = 20_000
 #: Words in one index.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
+#: Bytes of a word's hash in a segment. Windows that differ in one word only are confused once in 2 ** 40 pairs.
+CODE_BYTES = 5
 
 _STEP = 0xC2B2AE3D27D4EB4F
 
@@ -111,8 +113,9 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 code += np.where(k < length, codes[np.minimum(begin + k, len(codes) - 1)] * up[k], np.uint64(0))
             segment = mix(code + length.astype(np.uint64)).view(np.int64)
             content: list[bytes | None] = []
+            short = np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]).tobytes()
             for one, b, n in zip(segment.tolist(), begin.tolist(), length.tolist(), strict=True):
-                content.append(None if one in seen else codes[b : b + n].tobytes())
+                content.append(None if one in seen else short[b * CODE_BYTES : (b + n) * CODE_BYTES])
                 seen.add(one)
             if len(seen) > 1_000_000:
                 seen.clear()
@@ -124,9 +127,12 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def repeated_windows(content: list[bytes], times: np.ndarray) -> np.ndarray:
     """For each segment, a bit per window that occurs at least twice among all segments."""
-    length = np.array([len(c) // 8 for c in content], np.int64)
+    length = np.array([len(c) // CODE_BYTES for c in content], np.int64)
     twice = np.flatnonzero(times > 1)
-    symbols = np.unique(np.frombuffer(b"".join([*content, *(content[k] for k in twice)]), np.uint64), return_inverse=True)[1] + 1
+    short = np.frombuffer(b"".join([*content, *(content[k] for k in twice)]), np.uint8).reshape(-1, CODE_BYTES)
+    wide = np.zeros((len(short), 8), np.uint8)
+    wide[:, :CODE_BYTES] = short
+    symbols = np.unique(wide.view(np.uint64)[:, 0], return_inverse=True)[1] + 1
     sizes = np.concatenate([length, length[twice]])
     text = np.zeros(len(symbols) + len(sizes), np.int64)
     text[np.arange(len(symbols)) + np.repeat(np.arange(len(sizes)) + 1, sizes)] = symbols
@@ -167,7 +173,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 break
             taken = min(len(anchor), SHARD_WORDS // 64)
             held.append(batch.slice(0, taken))
-            size += held[-1].column("content").nbytes // 8
+            size += held[-1].column("content").nbytes // CODE_BYTES
             batch = batch.slice(taken)
     if held:
         yield search(held)
