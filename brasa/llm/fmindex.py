@@ -54,20 +54,26 @@ class FMIndex:
         self.size = len(column)
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(column, minlength=int(column.max(initial=0)) + 2))])
         self.levels: list[tuple[int, BitVector, int]] = []
+        first = np.zeros(len(self.smaller), np.int64)
+        codes = np.arange(len(first))
         for shift in reversed(range(max(1, int(column.max(initial=0)).bit_length()))):
             bits = (column >> shift & 1).astype(bool)
             self.levels.append((shift, BitVector(bits), int((~bits).sum())))
+            ones = self.levels[-1][1].ones(first)
+            first = np.where(codes >> shift & 1, self.levels[-1][2] + ones, first - ones)
             column = np.concatenate([column[~bits], column[bits]])
+        self.shift = self.smaller - first
 
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffix ranges of the patterns after putting ``symbol`` before each of them."""
         code = symbol.astype(np.int64) + 1
-        begin = np.zeros(len(code), np.int64)
+        both = np.concatenate([low, high])
+        twice = np.concatenate([code, code])
         for shift, bits, zeros in self.levels:
-            one = (code >> shift & 1).astype(bool)
-            ones = bits.ones(np.concatenate([begin, low, high])).reshape(3, -1)
-            begin, low, high = (np.where(one, zeros + n, at - n) for n, at in zip(ones, (begin, low, high), strict=True))
-        return self.smaller[code] + low - begin, self.smaller[code] + high - begin
+            ones = bits.ones(both)
+            both = np.where(twice >> shift & 1, zeros + ones, both - ones)
+        both += self.shift[twice]
+        return both[: len(code)], both[len(code) :]
 
     def longest_left(self, text: np.ndarray, end: np.ndarray, least: np.ndarray, times: int = 2) -> np.ndarray:
         """For each ``end``, the smallest start from ``least`` on whose span up to it occurs ``times`` times or more."""
