@@ -132,10 +132,11 @@ def forecast_rollups(forecast: DataFrame, key: str = "store_id") -> DataFrame:
     return week.unionByName(month).unionByName(year).select(key, "horizon", "block", "yhat", "lower", "upper")
 
 
-def _design(y: np.ndarray, e: np.ndarray, p: int, q: int, P: int, Q: int, s: int):
+def _design(y: np.ndarray, e: np.ndarray, p: int, q: int, P: int, Q: int, s: int, first: int = 0):
+    """Regression rows from day ``first`` on, or from the first day that has all lags."""
     lags = [i for i in range(1, p + 1)] + [s * j for j in range(1, P + 1)]
     elags = [i for i in range(1, q + 1)] + [s * j for j in range(1, Q + 1)]
-    start = max(lags + elags + [0])
+    start = max(lags + elags + [first])
     rows = range(start, len(y))
     X = np.column_stack([np.ones(len(rows))] + [y[[r - L for r in rows]] for L in lags]
                         + [e[[r - L for r in rows]] for L in elags])
@@ -152,10 +153,11 @@ def fit_sarima(y: np.ndarray, s: int = 7, max_pq: int = 5, max_seasonal: int = 2
         b = np.linalg.lstsq(Xa, ya, rcond=None)[0]
         resid[long_ar:] = ya - Xa @ b
     best = None
+    first = max(max_pq, s * max_seasonal)  # the criterion compares orders on the same days only
     for p, q, P, Q in itertools.product(range(max_pq + 1), range(max_pq + 1), range(max_seasonal + 1), range(max_seasonal + 1)):
         if p + q + P + Q > max_order:
             continue
-        X, t, lags, elags = _design(y, resid, p, q, P, Q, s)
+        X, t, lags, elags = _design(y, resid, p, q, P, Q, s, first)
         k = X.shape[1] + 1
         m = len(t)
         if m <= k + 1:

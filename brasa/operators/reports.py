@@ -86,7 +86,7 @@ def payment_pattern(by_payment: DataFrame, method: str = "pay_method",
     """Lowest and highest mean-ticket methods, their gap, and digital and cash transaction shares."""
     m = F.col(method)
     named = by_payment.where(m.isNotNull())
-    low = named.orderBy(F.col("mean").asc(), m.asc()).limit(1).select(m.alias("low_method"), F.col("mean").alias("_low"))
+    low = named.orderBy(F.col("mean").asc_nulls_last(), m.asc()).limit(1).select(m.alias("low_method"), F.col("mean").alias("_low"))
     high = named.orderBy(F.col("mean").desc(), m.asc()).limit(1).select(m.alias("high_method"), F.col("mean").alias("_high"))
     shares = named.agg(
         F.avg("mean").alias("_mu"),

@@ -36,7 +36,7 @@ NOT_MEASURES = {"item_count"}
 
 def _converted(c: str, kind: str):
     if kind == "date":
-        return F.to_timestamp(F.col(c))
+        return F.try_to_timestamp(F.col(c))
     if kind == "currency":
         return parse_money(c)
     return repair_number(c)

@@ -45,27 +45,35 @@ def upsert_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
     store = shared_folder(spark, "brasa-runs", new_version(), "tickets-current")
     years = [r[0] for r in tickets.select(F.year("exported_at").alias("y")).distinct().orderBy("y").collect()]
     for i, y in enumerate(years):
-        merge_exports(spark, store, tickets.where(F.year("exported_at") == y), f"{i:06d}")
+        merge_exports(spark, store, tickets.where(F.year("exported_at").eqNullSafe(F.lit(y))), f"{i:06d}")
     result = read_latest(spark, store, "tickets")
     return result.select(*TICKET_CHECKED, *[c for c in result.columns if c not in TICKET_CHECKED])
 
 
 def register_new_customers(spark: SparkSession, root: str) -> DataFrame:
-    return X.new_customer_names(table(spark, root, "tickets"), table(spark, root, "patrons"))
+    """Names on tickets that no customer has. A new version of the customer table is stored with them."""
+    patrons = table(spark, root, "patrons")
+    new = X.new_customer_names(table(spark, root, "tickets"), patrons)
+    write_snapshot(X.append_customers(patrons, new), shared_folder(spark, "brasa-runs", new_version(), "patrons-registered"), "patrons", "000001")
+    return new
 
 
 def apply_record_changes(spark: SparkSession, root: str) -> DataFrame:
     """Contact clean-up as keyed change commands on the patrons table: e-mails trimmed and
-    lower-cased, placeholder or blank e-mails cleared. Returns the new table."""
+    lower-cased, placeholder or blank e-mails cleared. The new table and the commands whose key is
+    unknown are stored; returns the new table."""
     patrons = table(spark, root, "patrons")
-    table_out, _ = X.apply_changes(patrons, contact_fix_commands(patrons), "customer_id")
-    return table_out
+    changed, unknown = X.apply_changes(patrons, contact_fix_commands(patrons), "customer_id")
+    store = shared_folder(spark, "brasa-runs", new_version(), "patrons-changed")
+    write_snapshot(unknown, store, "unknown_keys", "000001")
+    write_snapshot(changed, store, "patrons", "000001")
+    return read_latest(spark, store, "patrons")
 
 
 def contact_fix_commands(patrons: DataFrame) -> DataFrame:
     """Update commands for e-mails whose normalized form differs from the stored one."""
     norm = F.lower(F.trim("email"))
-    fixed = F.when(norm.contains("@") & ~norm.startswith("sin") & ~norm.contains("example"), norm)
+    fixed = F.when(norm.contains("@") & (norm != X.PLACEHOLDER_EMAIL), norm)
     cmds = patrons.where(F.col("email").isNotNull() & ~F.coalesce(fixed == F.col("email"), F.lit(False)))
     return cmds.select(*[fixed.alias("email") if c == "email" else F.col(c) for c in patrons.columns]).select(
         "*", F.lit("update").alias("op"), F.col("customer_id").alias("seq"), F.array(F.lit("email")).alias("fields"))
