@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brasa.llm.graph import components
@@ -138,15 +138,15 @@ def text_groups(texts: DataFrame) -> DataFrame:
     sketches = stored(texts.mapInArrow(_sketch, "doc_id long, key long, n_shingles long, near array<long>, deep array<long>"))
     nodes = sketches.where("n_shingles > 0").groupBy("key").agg(F.first("near").alias("near"), F.first("deep").alias("deep"))
     leaves = nodes.select("key", F.explode(F.arrays_zip("near", "deep")).alias("leaf")).select("key", "leaf.near", "leaf.deep")
-    regions = leaves.groupBy("near", "deep").agg(F.min("key").alias("first"), F.count("*").alias("n")).groupBy("near").agg(F.min("first").alias("near_first"), F.sum("n").alias("n")).where("n > 1")
-    deeper = leaves.join(regions.where(F.col("n") > DENSE).select("near"), "near", "left_semi").groupBy("deep").agg(F.min("key").alias("first"))
-    near = leaves.join(regions.where(F.col("n") <= DENSE), "near").select(F.col("key").alias("a"), F.col("near_first").alias("b"))
-    deep = leaves.join(deeper, "deep").select(F.col("key").alias("a"), F.col("first").alias("b"))
-    clusters = components(near.unionByName(deep))
+    region = Window.partitionBy("near")
+    found = leaves.select("key", "deep", F.count("*").over(region).alias("n"), F.min("key").over(region).alias("near_first"), F.min("key").over(Window.partitionBy("near", "deep")).alias("deep_first"))
+    first = F.when(F.col("n") > DENSE, F.col("deep_first")).otherwise(F.col("near_first"))
+    clusters = components(found.where("n > 1").select(F.col("key").alias("a"), first.alias("b")))
 
     member = clusters.select(F.col("node").alias("key"), "root").unionByName(clusters.select(F.col("root").alias("key"), "root").distinct())
     sizes = clusters.groupBy("root").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("parts"))
-    fetched = texts.join(member.join(sizes, "root"), "key").groupBy("key").agg(F.first("text").alias("text"), F.first("root").alias("cluster"), F.first("parts").alias("parts"))
+    # The candidates grow with the corpus, so they are never broadcast to the texts.
+    fetched = texts.join(member.join(sizes, "root").hint("merge"), "key").groupBy("key").agg(F.first("text").alias("text"), F.first("root").alias("cluster"), F.first("parts").alias("parts"))
     own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     other = F.explode(F.expr("if(parts = 1, array(0), filter(sequence(0, parts - 1), x -> x <> own))"))
     dealt = fetched.withColumn("own", own).select("key", "text", "cluster", "own", other.alias("other"))
