@@ -25,6 +25,8 @@ from brasa.llm.words import SEPARATOR, Words, blocks, gram_codes, row_sums, span
 #: The most labelled rows that the classifier is fitted and calibrated on.
 FIT_ROWS = 6000
 BUCKETS = 1 << 18
+#: Text that is turned into features at a time while fitting, to bound the driver's memory.
+FIT_BYTES = 1 << 21
 #: Documents whose calibrated probability of good quality is lower are rejected.
 MIN_PROBABILITY = 0.5
 MIN_WORDS = 50
@@ -105,30 +107,32 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 150, penalty: float = 1
     good = np.asarray(good, np.float64)
     if len(good) < 10 or good.min() == good.max():
         return QualityModel(None)
-    row, bucket, value, at = [], [], [], 0
-    for start, _, words in blocks(texts):
+    parts = []
+    for start, _, words in blocks(texts, FIT_BYTES):
         for buckets, bounds in features(words):
             size = np.diff(bounds)
             owner = np.repeat(np.arange(len(size)), size)
             keys, times = np.unique(owner * BUCKETS + buckets[bounds[0] : bounds[-1]], return_counts=True)
-            row.append(keys // BUCKETS + start)
-            bucket.append(keys % BUCKETS)
-            value.append(times / size[keys // BUCKETS])
-    row, bucket, value = np.concatenate(row), np.concatenate(bucket), np.concatenate(value)
+            row = keys // BUCKETS
+            parts.append(((row + start).astype(np.int32), (keys % BUCKETS).astype(np.int32), (times / size[row]).astype(np.float32)))
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(row, weights[bucket] * value, len(good)) for row, bucket, value in parts)
+
     fitted = np.arange(len(good)) % 5 > 0
     share = np.where(good > 0, 0.5 / max(1, good[fitted].sum()), 0.5 / max(1, (1 - good[fitted]).sum())) * fitted
     weights, bias = np.zeros(BUCKETS), 0.0
     speed = np.full(BUCKETS, 1e-12)
     speed_bias = 1e-12
     for _ in range(rounds):
-        margin = np.bincount(row, weights[bucket] * value, len(good)) + bias
+        margin = margins(weights) + bias
         error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - good) * share
-        slope = np.bincount(bucket, error[row] * value, BUCKETS) + penalty * weights
+        slope = sum(np.bincount(bucket, error[row] * value, BUCKETS) for row, bucket, value in parts) + penalty * weights
         speed += slope**2
         speed_bias += error.sum() ** 2
         weights -= slope / np.sqrt(speed)
         bias -= 0.2 * error.sum() / np.sqrt(speed_bias)
-    margin = np.bincount(row, weights[bucket] * value, len(good))[~fitted]
+    margin = margins(weights)[~fitted]
     a, b = calibrate(margin, good[~fitted], bias)
     return QualityModel(weights.astype(np.float32), a, b)
 
