@@ -37,6 +37,9 @@ DEPTH = 6
 DEEP = 8
 DENSE = 1000
 BLOCK = 1000
+#: Shingles that a cluster's check sorts at a time, and columns of its incidence matrices, to bound a task's memory.
+RANGE_CODES = 1 << 19
+COLUMNS = 2048
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,32 +95,39 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(at, to - at) for k in ("doc_id", "key")), pa.array(sizes), *labels], names=["doc_id", "key", "n_shingles", "near", "deep"])
 
 
-def spanning_links(texts: pa.Array) -> np.ndarray:
-    """For each text, the first one that it is connected with through links among ``texts``."""
-    parts: list[np.ndarray] = []
-    for _, _, words in blocks(texts):
-        codes, bounds = shingles(words)
-        parts += [np.unique(codes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    size = np.array([len(p) for p in parts])
-    owner = np.repeat(np.arange(len(parts)), size)
+def add_common(common: np.ndarray, parts: list[np.ndarray]) -> None:
+    """Add to ``common`` how many codes each two of the sets ``parts`` share, by products of incidence matrices."""
+    owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     _, code, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
     shared = times > 1
     column = (np.cumsum(shared) - 1)[code]
     owner, column = owner[shared[code]], column[shared[code]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((len(parts), len(parts)), np.float32)
-    width = 4096
-    for low in range(0, int(shared.sum()), width):
-        mine = slice(*np.searchsorted(column, [low, low + width]))
-        holds = np.zeros((len(parts), min(width, int(shared.sum()) - low)), np.float32)
+    for low in range(0, int(shared.sum()), COLUMNS):
+        mine = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        holds = np.zeros((len(parts), min(COLUMNS, int(shared.sum()) - low)), np.float32)
         holds[owner[mine], column[mine] - low] = 1
         common += holds @ holds.T
-    common = common.astype(np.int64)
-    linked = 100 * common >= PERCENT * (size[:, None] + size - common)
+
+
+def spanning_links(texts: pa.Array) -> np.ndarray:
+    """For each text, the first one that it is connected with through links among ``texts``."""
+    parts: list[np.ndarray] = []
+    for _, _, words in blocks(texts):
+        codes, bounds = shingles(words)
+        parts += [np.unique(codes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    size = np.array([len(p) for p in parts])
+    common = np.zeros((len(parts), len(parts)), np.float32)
+    # Hashes spread evenly, so each range of them holds about RANGE_CODES of the texts' shingles.
+    edges = np.linspace(0, 2.0**64, int(size.sum()) // RANGE_CODES + 2)[1:-1].astype(np.uint64)
+    cuts = np.stack([np.concatenate([[0], np.searchsorted(p, edges), [len(p)]]) for p in parts], 1)
+    for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+        add_common(common, [p[a:b] for p, a, b in zip(parts, begin, end, strict=True)])
+    linked = np.stack([100 * both >= PERCENT * (own + size - both) for own, both in zip(size, (row.astype(np.int64) for row in common), strict=True)])
     first = np.arange(len(parts))
     while True:
-        least = np.where(linked, first, len(parts)).min(1)
+        least = np.array([first[row].min(initial=len(parts)) for row in linked])
         least = np.minimum(first, least)
         least = least[least]
         if (least == first).all():
