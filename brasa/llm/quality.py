@@ -26,7 +26,7 @@ from brasa.llm.words import SEPARATOR, Words, blocks, gram_codes, row_sums, span
 FIT_ROWS = 6000
 BUCKETS = 1 << 18
 #: Text that is turned into features at a time while fitting, to bound the driver's memory.
-FIT_BYTES = 1 << 21
+FIT_BYTES = 1 << 20
 #: Documents whose calibrated probability of good quality is lower are rejected.
 MIN_PROBABILITY = 0.5
 MIN_WORDS = 50
@@ -114,10 +114,14 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 150, penalty: float = 1
             owner = np.repeat(np.arange(len(size)), size)
             keys, times = np.unique(owner * BUCKETS + buckets[bounds[0] : bounds[-1]], return_counts=True)
             row = keys // BUCKETS
-            parts.append(((row + start).astype(np.int32), (keys % BUCKETS).astype(np.int32), (times / size[row]).astype(np.float32)))
+            kinds = np.bincount(row, minlength=len(size))
+            parts.append((slice(start, start + len(size)), kinds, (keys % BUCKETS).astype(np.int32), (times / size[row]).astype(np.float32)))
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(row, weights[bucket] * value, len(good)) for row, bucket, value in parts)
+        total = np.zeros(len(good))
+        for rows, kinds, bucket, value in parts:
+            total[rows] += row_sums(weights[bucket] * value, np.concatenate([[0], np.cumsum(kinds)]))
+        return total
 
     fitted = np.arange(len(good)) % 5 > 0
     share = np.where(good > 0, 0.5 / max(1, good[fitted].sum()), 0.5 / max(1, (1 - good[fitted]).sum())) * fitted
@@ -127,7 +131,7 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 150, penalty: float = 1
     for _ in range(rounds):
         margin = margins(weights) + bias
         error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - good) * share
-        slope = sum(np.bincount(bucket, error[row] * value, BUCKETS) for row, bucket, value in parts) + penalty * weights
+        slope = sum(np.bincount(bucket, np.repeat(error[rows], kinds) * value, BUCKETS) for rows, kinds, bucket, value in parts) + penalty * weights
         speed += slope**2
         speed_bias += error.sum() ** 2
         weights -= slope / np.sqrt(speed)

@@ -71,7 +71,7 @@ def excess(toxic: np.ndarray, total: np.ndarray, prior: float) -> np.ndarray:
 
 @dataclass
 class WordVectors:
-    """Known words by hash, their log-odds, and the log-odds of byte runs."""
+    """Known words by the upper 63 bits of their hash, their log-odds, and the log-odds of byte runs."""
 
     known: np.ndarray
     odds: np.ndarray
@@ -80,7 +80,7 @@ class WordVectors:
     def inputs(self, words: Words) -> np.ndarray:
         """One row per word: its log-odds, whether it is known, and the mean and the highest of its runs'."""
         data, start, end = trimmed(words)
-        code = span_codes(data, start, end)
+        code = span_codes(data, start, end) >> np.uint64(1)
         at = np.minimum(np.searchsorted(self.known, code), len(self.known) - 1)
         there = self.known[at] == code
         odds = self.runs[run_buckets(data)]
@@ -189,22 +189,25 @@ class ToxicityModel:
 
 def learn_vectors(texts: pa.Array, toxic: np.ndarray) -> WordVectors:
     prior = float(toxic.mean())
-    code, label = [], []
+    marked = []
     seen, bad = np.zeros(RUNS), np.zeros(RUNS)
-    for at, to, words in blocks(texts):
+    for at, to, words in blocks(texts, BLOCK_BYTES):
         data, start, end = trimmed(words)
         codes, buckets = span_codes(data, start, end), run_buckets(data)
         for row in range(to - at):
             own = np.unique(codes[words.first[row] : words.first[row + 1]])
-            code.append(own)
-            label.append(np.full(len(own), toxic[at + row]))
+            marked.append(own & ~np.uint64(1) | np.uint64(toxic[at + row]))
             runs = np.unique(buckets[words.bounds[row] : words.bounds[row + 1]])
             seen[runs] += 1
             bad[runs] += toxic[at + row]
-    code, label = np.concatenate(code), np.concatenate(label)
-    known, which, rows = np.unique(code, return_inverse=True, return_counts=True)
+    # The lowest bit of a word's hash tells whether its text is toxic, so one sort in place counts both.
+    marked = np.concatenate([np.zeros(0, np.uint64), *marked])
+    marked.sort()
+    code = marked >> np.uint64(1)
+    begin = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[: len(code)])
+    known, rows = code[begin], np.diff(np.append(begin, len(code)))
     often = rows >= MIN_ROWS
-    odds = excess(np.bincount(which, label, len(known)), rows, prior)
+    odds = excess(np.diff(np.concatenate([[0], np.cumsum(marked & np.uint64(1), dtype=np.int64)])[np.append(begin, len(code))]), rows, prior)
     return WordVectors(np.append(known[often], np.uint64(2**64 - 1)), np.append(odds[often], 0), excess(bad, seen, prior).astype(np.float32))
 
 
@@ -221,6 +224,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40) -> ToxicityModel:
             inputs.append(vectors.inputs(words)[place].astype(np.float16))
             exists.append(there)
             owner.append(row + at)
+    if not inputs:
+        return ToxicityModel()
     inputs, exists, owner = np.concatenate(inputs), np.concatenate(exists), np.concatenate(owner)
     logit = (inputs[..., 0].astype(np.float32) * exists).max(1)
     moment, speed = ({k: np.zeros_like(v) for k, v in network.weights.items()} for _ in range(2))
@@ -239,7 +244,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40) -> ToxicityModel:
                 speed[k] += 0.01 * (slope**2 - speed[k])
                 network.weights[k] -= (0.01 * (moment[k] / (1 - 0.9**step)) / (np.sqrt(speed[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
         if turn % 5 == 4 or turn == rounds - 1:
-            logit = np.concatenate([network.forward(inputs[at : at + 4096].astype(np.float32), exists[at : at + 4096])[0] for at in range(0, len(owner), 4096)])
+            logit = np.concatenate([network.forward(inputs[at : at + 1024].astype(np.float32), exists[at : at + 1024])[0] for at in range(0, len(owner), 1024)])
     best = np.full(len(label), -30.0)
     np.maximum.at(best, owner, logit)
     full = best > -30
