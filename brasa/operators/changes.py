@@ -7,14 +7,17 @@ keys, and a union for inserts.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from brasa.functions.text import is_named
+from brasa.functions.text import SENTINEL, is_named
 from brasa.operators.ranking import global_row_number
-from brasa.operators.tickets import current_versions
+from brasa.operators.tickets import PRODUCT_SLOTS, current_versions
 
 PLACEHOLDER_EMAIL = "sin_correo@registro.pe"
 PLACEHOLDER_PHONE = "000000000"
@@ -108,3 +111,38 @@ def union_labeled(frames: dict[str, DataFrame], label: str = "source") -> DataFr
     """Union all of named results with a label column; missing columns become null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
                   [df.withColumn(label, F.lit(name)) for name, df in frames.items()])
+
+
+@F.pandas_udf(StringType())
+def name_key(names: pd.Series) -> pd.Series:
+    """Names without accents, in lower case, with single spaces. Spark has no canonical decomposition."""
+    def key(name):
+        plain = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
+        return " ".join(plain.lower().split())
+    return names.map(key, na_action="ignore")
+
+
+def link_customers(tickets: DataFrame, patrons: DataFrame, customer: str = "customer_name") -> DataFrame:
+    """Each customer name as written on tickets with the registered customers of the same name key.
+
+    ``matches`` tells unknown (0), linked (1) and ambiguous names apart. Tickets are counted per
+    name first, so a name on a third of them is one row in the join.
+    """
+    written = tickets.where(F.col(customer).isNotNull()).groupBy(customer).agg(F.count(F.lit(1)).alias("tickets"))
+    written = written.withColumn("name_key", name_key(customer)).where(~F.col("name_key").isin("", SENTINEL.lower()))
+    parts = [F.when(F.col(c) != "", F.col(c)) for c in ("first_name", "middle_name", "last_name_paternal", "last_name_maternal")]
+    known = patrons.select("customer_id", name_key(F.concat_ws(" ", *parts)).alias("name_key")).groupBy("name_key").agg(
+        F.count(F.lit(1)).alias("_matches"), F.min("customer_id").alias("_id"))
+    return written.join(known, "name_key", "left").select(
+        customer, "name_key", "tickets", F.coalesce("_matches", F.lit(0)).cast("bigint").alias("matches"),
+        F.when(F.col("_matches") == 1, F.col("_id")).alias("customer_id"))
+
+
+def ticket_faults() -> F.Column:
+    """The names of the faults of a ticket, in a fixed order; empty for a good one."""
+    total = F.col("total")
+    sold = [F.coalesce(F.col(f"product{i}_name").rlike(r"(?U)\S") & (F.col(f"product{i}_name") != SENTINEL), F.lit(False))
+            for i in range(1, PRODUCT_SLOTS + 1)]
+    faults = [("no_date", F.col("sold_at").isNull()), ("no_total", total.isNull() | F.isnan(total)),
+              ("negative_total", total < 0), ("no_product", ~reduce(lambda a, b: a | b, sold))]
+    return F.array_compact(F.array(*[F.when(fault, F.lit(name)) for name, fault in faults]))

@@ -253,3 +253,24 @@ def extract_dimension(df: DataFrame, col: str, order_by: str, id_name: str) -> D
     firsts = df.where(F.col(col).isNotNull() & (F.col(col) != "")).groupBy(col).agg(F.min(order_by).alias("_first"))
     return global_row_number(firsts, [F.col("_first").asc(), F.col(col).asc()], id_name).select(id_name, col)
 
+
+def winsorize_report(df: DataFrame, table_name: str, group: str, cols: list[str], factor: float = 3.0, min_n: int = 10) -> DataFrame:
+    """Per column and group with values outside its fences: the fences, and count and share of those values.
+
+    The rows are counted per distinct value first; the quartiles and the clipped values both come
+    from those counts, so no group's rows meet in one task.
+    """
+    values = df.where(F.col(group).isNotNull()).select(F.col(group).alias("group_value"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in cols])))
+    counts = values.groupBy("column_name", "group_value", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    q = F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75)), F.col("_n"))
+    fences = counts.groupBy("column_name", "group_value").agg(
+        F.sum("_n").alias("_rows"), F.sum(F.when(F.col("_v").isNotNull(), F.col("_n"))).alias("_filled"), q.alias("_q")
+    ).where((F.col("_filled") >= min_n) & (F.col("_q")[1] > F.col("_q")[0]))
+    iqr = F.col("_q")[1] - F.col("_q")[0]
+    fences = fences.select("column_name", "group_value", "_rows", F.greatest(F.col("_q")[0] - factor * iqr, F.lit(0.0)).alias("_lo"),
+                           (F.col("_q")[1] + factor * iqr).alias("_hi"))
+    outside = counts.join(fences, ["column_name", "group_value"]).where((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi")))
+    return outside.groupBy("column_name", "group_value", "_lo", "_hi", "_rows").agg(F.sum("_n").alias("clipped")).select(
+        F.lit(table_name).alias("table_name"), "column_name", "group_value", F.round("_lo", 2).alias("lower"), F.round("_hi", 2).alias("upper"),
+        "clipped", F.round(100 * F.col("clipped") / F.col("_rows"), 2).alias("pct"))

@@ -6,7 +6,7 @@ joins only ever see one row per stock row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasa.functions.text import is_filled, lower_trim
@@ -150,3 +150,46 @@ def deduct_stock(stock: DataFrame, usage: DataFrame) -> DataFrame:
     return stock.join(usage, ["store_id", "supply_name"], "left").select(
         "stock_id", "store_id", "supply_name",
         (F.coalesce(F.col("stock_current"), F.lit(0.0)) - F.coalesce(F.col("_used"), F.lit(0.0))).alias("stock_after"))
+
+
+def recipe_usage_gap(lines: DataFrame, recipes: DataFrame, moves: DataFrame) -> DataFrame:
+    """Supply use by recipe against recorded outflows, per store, supply and month; a missing side counts 0.
+
+    ``recipes`` has one menu row per product name, turned into recipe rows. Sales are summed per
+    product and month before they meet the recipes.
+    """
+    month = lambda c: F.date_format(c, "yyyy-MM").alias("year_month")
+    sold = lines.where(F.col("sold_at").isNotNull() & (F.col("qty") > 0)).groupBy("store_id", "product_name", month("sold_at")).agg(
+        F.sum("qty").alias("_units"))
+    needed = recipes.where(F.col("qty") > 0).groupBy("product_name", "supply_name").agg(F.sum("qty").alias("_per"))
+    expected = sold.join(needed, "product_name").select(
+        "store_id", "supply_name", "year_month", (F.col("_units") * F.col("_per")).alias("_expected"), F.lit(0.0).alias("_actual"))
+    actual = moves.where(F.col("is_out") & is_filled("supply_name")).select(
+        "store_id", "supply_name", month("moved_at"), F.lit(0.0).alias("_expected"), F.col("quantity").alias("_actual"))
+    both = expected.unionByName(actual).groupBy("store_id", "supply_name", "year_month").agg(
+        F.sum("_expected").alias("_e"), F.sum("_actual").alias("_a"))
+    return both.select("store_id", "supply_name", "year_month", F.round("_e", 3).alias("expected"), F.round("_a", 3).alias("actual"),
+                       F.round(F.col("_a") - F.col("_e"), 3).alias("gap"))
+
+
+def stock_history(stock: DataFrame, moves: DataFrame) -> DataFrame:
+    """Closing stock of every day from a supply's first move to the latest move of all, backwards from current stock.
+
+    Moves are summed per day first, so a window holds at most one row per calendar day of a
+    store's supply. Days without moves are then filled in from the move day before them.
+    """
+    q, out = F.col("quantity"), F.col("is_out")
+    daily = moves.groupBy("store_id", "supply_name", "d").agg(
+        F.coalesce(F.sum(F.when(~out, q)), F.lit(0.0)).alias("_in"), F.coalesce(F.sum(F.when(out, q)), F.lit(0.0)).alias("_out"))
+    days = Window.partitionBy("store_id", "supply_name").orderBy("d")
+    later = F.sum(F.col("_in") - F.col("_out")).over(days.rowsBetween(1, Window.unboundedFollowing))
+    as_of = moves.agg(F.max("d").alias("_as_of"))
+    spans = daily.select("*", F.coalesce(later, F.lit(0.0)).alias("_later"), F.lead("d").over(days).alias("_next")).crossJoin(F.broadcast(as_of))
+    last = F.coalesce(F.date_sub("_next", 1), F.col("_as_of"))
+    filled = stock.where(F.col("stock_current").isNotNull()).join(spans, ["store_id", "supply_name"]).select(
+        "*", F.explode(F.sequence("d", last)).alias("ds"))
+    moved = F.col("ds") == F.col("d")
+    closing = F.round(F.col("stock_current") - F.col("_later"), 3)
+    return filled.select(
+        "stock_id", "ds", F.round(F.when(moved, F.col("_in")).otherwise(0.0), 3).alias("in_qty"),
+        F.round(F.when(moved, F.col("_out")).otherwise(0.0), 3).alias("out_qty"), closing.alias("closing"), (closing <= 0).alias("out_of_stock"))

@@ -304,3 +304,34 @@ def one_hot(df: DataFrame, col: str, prefix: str, levels: list[str], key: str) -
     return df.select(key, *[
         F.when(F.col(col) == lv, 1).otherwise(0).cast("int").alias(prefix + lv.replace(" ", "_")) for lv in levels
     ])
+
+
+def category_stats_by_store(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Demand per store and category, with each category's share of its store's units.
+
+    ``products`` has one row per name. Prices are those of the menu, not the prices paid.
+    """
+    stats = lines.join(products.select("product_name", "category", "price"), "product_name").groupBy("store_id", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("qty"), F.lit(0.0)).alias("units"), F.avg("qty").alias("mean_qty"),
+        F.stddev_samp("qty").alias("sd_qty"), F.avg("price").alias("mean_price"))
+    # A store has one row per category here.
+    store_units = F.sum("units").over(Window.partitionBy("store_id"))
+    return stats.select("*", (F.col("mean_price") * F.col("units")).alias("est_revenue"),
+                        F.when(store_units != 0, F.col("units") / store_units).alias("units_share"))
+
+
+def latest_months(sales: DataFrame, months: int = 12, ts: str = "sold_at", value: str = "total") -> DataFrame:
+    """Sum, count and mean of sales per store for the latest ``months`` year-months in which it sold."""
+    monthly = sales.where(F.col(ts).isNotNull()).groupBy("store_id", F.date_format(ts, "yyyy-MM").alias("year_month")).agg(
+        F.round(F.coalesce(F.sum(value), F.lit(0.0)), 2).alias("total"), F.count(F.lit(1)).alias("count"),
+        F.round(F.avg(value), 2).alias("mean"))
+    latest = Window.partitionBy("store_id").orderBy(F.desc("year_month"))
+    return monthly.withColumn("_age", F.row_number().over(latest)).where(F.col("_age") <= months).drop("_age")
+
+
+def melt_measures(result: DataFrame, name: str, item: str) -> DataFrame:
+    """Each column of a result table but ``item`` as a (result, item, measure, value) row; null measures stay."""
+    measures = [c for c in result.columns if c != item]
+    return result.select(
+        F.lit(name).alias("result"), F.col(item).cast("string").alias("item"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])))

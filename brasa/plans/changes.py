@@ -18,9 +18,9 @@ from brasa.operators import cleaning as C
 from brasa.operators.menu import categorize_by_keywords, unpivot_recipes
 from brasa.operators.purchases import unpivot_purchase_lines
 from brasa.operators.tickets import unpivot_sale_lines
-from brasa.plans.common import table
+from brasa.plans.common import current_tickets, table
 from brasa.sources import files as IO
-from brasa.sources.store import new_version, path_exists, read_latest, shared_folder, write_snapshot
+from brasa.sources.store import list_versions, new_version, path_exists, read_latest, shared_folder, write_snapshot
 from brasa.sources.tables import RAW_SHEETS, SCHEMAS, table_path
 from brasa.streaming import tickets as ST
 
@@ -196,3 +196,35 @@ LOAD_RAW_EXPORTS_SQL = "\nUNION ALL\n".join(
     [f"SELECT '{s}' AS table_name, count(*) AS rows_in, count(*) AS rows_out FROM {s}" for s in RAW_SHEETS]
     + [f"SELECT '{n}', CAST(0 AS BIGINT), count(*) FROM ({q})" for n, q in
        [("sale_lines", _ALL_LINES), ("purchase_lines", _ALL_PLINES), ("recipe_lines", _ALL_RLINES)]])
+
+
+def load_ticket_batch(spark: SparkSession, store: str, batch: DataFrame, version: str) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of ticket exports into the ``sales`` and ``quarantine`` tables at ``store``; returns both.
+
+    Tickets of either table take part in the merge, so a corrected export moves its ticket to the
+    other one. Both tables are written as ``version``, from the newest earlier one; sales comes
+    last and marks the version as finished.
+    """
+    rows, earlier = batch, [v for v in list_versions(spark, store, "sales") if v < version]
+    if earlier:
+        for name in ("sales", "quarantine"):
+            rows = rows.unionByName(spark.read.parquet(f"{store}/{name}/v={earlier[-1]}").select(*batch.columns))
+    checked = X.current_versions(rows).withColumn("reasons", X.ticket_faults()).persist()
+    good = F.size("reasons") == 0
+    paths = [write_snapshot(part, store, name, version) for name, part in
+             (("quarantine", checked.where(~good)), ("sales", checked.where(good).drop("reasons")))]
+    checked.unpersist()
+    quarantine, sales = (spark.read.parquet(p) for p in paths)
+    return sales, quarantine
+
+
+def load_checked_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Store good tickets for reporting and set faulty ones aside; returns the outcome of each."""
+    store = shared_folder(spark, "brasa-runs", new_version(), "tickets-checked")
+    sales, quarantine = load_ticket_batch(spark, store, table(spark, root, "tickets"), "000001")
+    return sales.select("ticket_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("reasons")).unionByName(
+        quarantine.select("ticket_id", F.lit(False).alias("accepted"), "reasons"))
+
+
+def link_ticket_customers(spark: SparkSession, root: str) -> DataFrame:
+    return X.link_customers(current_tickets(spark, root), table(spark, root, "patrons"))

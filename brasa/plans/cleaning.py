@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.functions.text import is_filled
+from brasa.functions.text import is_filled, parse_money, repair_number
 from brasa.operators import cleaning as C
 from brasa.operators.menu import categorize_by_keywords, unpivot_recipes as recipe_rows
 from brasa.operators.purchases import NUMERIC_COLUMNS, unpivot_purchase_lines as purchase_rows
@@ -292,3 +292,19 @@ def staged_cleaning(spark: SparkSession, root: str, target: str | None = None) -
             current = spark.read.parquet(path)
             summaries.append(S.stage_summary(current, stage, name, key))
     return reduce(DataFrame.unionByName, summaries)
+
+
+def winsorize_report(spark: SparkSession, root: str) -> DataFrame:
+    """What clipping to the fences changes, over the numbers of six sheets."""
+    groups = {"tickets": "receipt_type", "stock_moves": "move_type", "store_stock": "unit", "purchase_orders": "status",
+              "ticket_payments": "pay_method", "menu_products": "category"}
+    money = {"ticket_payments": ["amount_received", "amount_paid"], "purchase_orders": NUMERIC_COLUMNS}
+    reports = []
+    for name, group in groups.items():
+        rows, parse = table(spark, root, name), parse_money if name == "ticket_payments" else repair_number
+        rows = rows.withColumns({c: parse(c) for c in money.get(name, [])})
+        if name == "menu_products":
+            rows = categorize_by_keywords(rows)
+        numbers = [f.name for f in rows.schema if isinstance(f.dataType, T.NumericType) and not f.name.endswith("_id")]
+        reports.append(C.winsorize_report(rows, name, group, numbers))
+    return reduce(DataFrame.unionByName, reports)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brasa.operators import inventory as V
 from brasa.operators import stockout as S
-from brasa.operators.menu import unpivot_recipes
+from brasa.operators.menu import products_by_name, unpivot_recipes
 from brasa.operators.purchases import repaired_purchase_lines
 from brasa.plans.cleaning import filled_slot_names, _repair_sql
 from brasa.plans.common import CURRENT_TICKETS_CTE, SALE_LINES_CTE, sale_lines, table, with_ctes
@@ -307,3 +307,48 @@ def stockout_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, cv_f1_mean double, cv_f1_sd double, tp bigint, fp bigint, fn bigint, "
                                        "tn bigint, accuracy double, precision double, recall double, f1 double, "
                                        "auc double, seconds double")
+
+
+def recipe_usage_gap(spark: SparkSession, root: str) -> DataFrame:
+    recipes = unpivot_recipes(products_by_name(table(spark, root, "menu_products")))
+    return V.recipe_usage_gap(sale_lines(spark, root), recipes, moves(spark, root))
+
+
+RECIPE_USAGE_GAP_SQL = with_ctes(CURRENT_TICKETS_CTE, SALE_LINES_CTE, """recipe AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT product_name, supply{i}_name AS supply_name, supply{i}_qty AS per FROM menu_products"
+    f" WHERE supply{i}_name <> '' AND supply{i}_qty > 0 AND product_id IN (SELECT min(product_id) FROM menu_products GROUP BY product_name)"
+    for i in range(1, 8)) + """
+), e AS (
+  SELECT l.store_id, r.supply_name, strftime(l.sold_utc, '%Y-%m') AS year_month, sum(l.qty * r.per) AS q
+  FROM lines l JOIN recipe r USING (product_name) WHERE l.qty > 0 AND l.sold_utc IS NOT NULL GROUP BY ALL
+), a AS (
+  SELECT store_id, supply_name, strftime(timezone('UTC', moved_at), '%Y-%m') AS year_month, sum(quantity) AS q FROM stock_moves
+  WHERE lower(trim(move_type)) = 'salida' AND quantity IS NOT NULL AND moved_at IS NOT NULL AND supply_name <> '' GROUP BY ALL
+)""", body="""
+SELECT store_id, supply_name, year_month, round(coalesce(e.q, 0), 3) AS expected, round(coalesce(a.q, 0), 3) AS actual,
+       round(coalesce(a.q, 0) - coalesce(e.q, 0), 3) AS gap
+FROM e FULL JOIN a USING (store_id, supply_name, year_month)""")
+
+
+def stock_history(spark: SparkSession, root: str) -> DataFrame:
+    return V.stock_history(table(spark, root, "store_stock"), moves(spark, root))
+
+
+STOCK_HISTORY_SQL = """WITH m AS (
+  SELECT store_id, supply_name, CAST(timezone('UTC', moved_at) AS DATE) AS d, lower(trim(move_type)) AS t, quantity AS q FROM stock_moves
+  WHERE lower(trim(move_type)) IN ('entrada', 'salida') AND quantity IS NOT NULL AND moved_at IS NOT NULL AND supply_name IS NOT NULL
+), daily AS (
+  SELECT store_id, supply_name, d, sum(CASE WHEN t = 'entrada' THEN q ELSE 0 END) AS i, sum(CASE WHEN t = 'salida' THEN q ELSE 0 END) AS o
+  FROM m GROUP BY ALL
+), days AS (
+  SELECT store_id, supply_name, CAST(unnest(generate_series(min(d), (SELECT max(d) FROM m), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM m GROUP BY store_id, supply_name
+), h AS (
+  SELECT *, coalesce(i, 0) AS i0, coalesce(o, 0) AS o0, coalesce(sum(coalesce(i, 0) - coalesce(o, 0)) OVER (
+    PARTITION BY store_id, supply_name ORDER BY d ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0) AS later
+  FROM days LEFT JOIN daily USING (store_id, supply_name, d)
+)
+SELECT stock_id, d AS ds, round(i0, 3) AS in_qty, round(o0, 3) AS out_qty, round(stock_current - later, 3) AS closing,
+       round(stock_current - later, 3) <= 0 AS out_of_stock
+FROM store_stock JOIN h USING (store_id, supply_name) WHERE stock_current IS NOT NULL"""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.functions.text import repair_number
 from brasa.operators import reports as R
-from brasa.operators.menu import categorize_by_keywords
-from brasa.operators.tickets import customer_totals, sale_basket_size as basket_size
+from brasa.operators.menu import categorize_by_keywords, products_by_name, products_of_category
+from brasa.operators.tickets import current_versions, customer_totals, sale_basket_size as basket_size, unpivot_sale_lines as ticket_lines
 from brasa.plans.common import (
     CURRENT_TICKETS_CTE, CUSTOMERS_CTE, MENU_CATEGORY_CTE, NAMED_CUSTOMER_SQL, SALE_LINES_CTE,
     current_tickets, sale_lines, table, with_ctes,
@@ -311,3 +313,55 @@ SELECT coalesce(s.staff_name, p.staff_name) AS staff_name, CAST(coalesce(s.sales
   coalesce(p.cost, 0) AS cost, CAST(coalesce(s.sales, 0) + coalesce(p.orders, 0) AS BIGINT) AS actions,
   coalesce(s.st, 0) + coalesce(p.cost, 0) AS amount
 FROM s FULL JOIN p ON s.staff_name = p.staff_name""")
+
+
+def category_stats_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Category demand per store of the second chain, whose tickets come from several stores at every size."""
+    lines = ticket_lines(current_versions(table(spark, root, "chain_tickets")))
+    return R.category_stats_by_store(lines, products_by_name(categorize_by_keywords(table(spark, root, "menu_products"))))
+
+
+CATEGORY_STATS_BY_STORE_SQL = with_ctes(CURRENT_TICKETS_CTE.replace("FROM tickets", "FROM chain_tickets"), SALE_LINES_CTE, MENU_CATEGORY_CTE, """s AS (
+  SELECT l.store_id, m.cat AS category, count(*) AS lines, coalesce(sum(l.qty), 0) AS units, avg(l.qty) AS mean_qty,
+         stddev_samp(l.qty) AS sd_qty, avg(m.price) AS mean_price
+  FROM lines l JOIN menu m USING (product_name)
+  WHERE m.product_id IN (SELECT min(product_id) FROM menu_products GROUP BY product_name) GROUP BY ALL
+)""", body="""
+SELECT *, mean_price * units AS est_revenue, units / nullif(sum(units) OVER (PARTITION BY store_id), 0) AS units_share FROM s""")
+
+
+def dashboard_monthly_view(spark: SparkSession, root: str) -> DataFrame:
+    return R.latest_months(current_versions(table(spark, root, "chain_tickets")))
+
+
+DASHBOARD_MONTHLY_VIEW_SQL = with_ctes(CURRENT_TICKETS_CTE.replace("FROM tickets", "FROM chain_tickets"), body="""
+SELECT store_id, strftime(sold_utc, '%Y-%m') AS year_month, round(coalesce(sum(total), 0), 2) AS total, count(*) AS count,
+       round(avg(total), 2) AS mean
+FROM cur WHERE sold_utc IS NOT NULL GROUP BY 1, 2
+QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY year_month DESC) <= 12""")
+
+
+def products_by_category(spark: SparkSession, root: str, category: str = "Bebida") -> DataFrame:
+    return products_of_category(categorize_by_keywords(table(spark, root, "menu_products")), category)
+
+
+PRODUCTS_BY_CATEGORY_SQL = with_ctes(MENU_CATEGORY_CTE, body="SELECT product_id, product_name, cat AS category, price, CAST("
+                                     + " + ".join(f"CASE WHEN supply{i}_name <> '' THEN 1 ELSE 0 END" for i in range(1, 8))
+                                     + " AS INTEGER) AS recipe_size\nFROM menu WHERE cat = 'Bebida'")
+
+
+def melt_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Four report tables as (name, value) rows for charts."""
+    return reduce(DataFrame.unionByName, [
+        R.melt_measures(plan(spark, root), plan.__name__, item) for plan, item in
+        [(staff_workload, "staff_name"), (category_demand, "category"), (ticket_by_payment, "pay_method"), (sales_by_weekday, "weekday")]])
+
+
+MELT_MEASURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS result, CAST({item} AS VARCHAR) AS item, '{measure}' AS measure, CAST({measure} AS DOUBLE) AS value FROM ({sql})"
+    for name, item, measures, sql in [
+        ("staff_workload", "staff_name", "sales sales_total mean_ticket orders cost actions amount", STAFF_WORKLOAD_SQL),
+        ("category_demand", "category", "mean_qty sd_qty lines units mean_price est_revenue", CATEGORY_DEMAND_SQL),
+        ("ticket_by_payment", "pay_method", "mean count total", TICKET_BY_PAYMENT_SQL),
+        ("sales_by_weekday", "weekday", "total count mean", SALES_BY_WEEKDAY_SQL)]
+    for measure in measures.split())

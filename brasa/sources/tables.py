@@ -57,6 +57,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "holiday_days": _fields(("holiday", S), ("ds", DT), ("lower_window", I), ("upper_window", I)),
 }
 
+SCHEMAS["chain_tickets"] = SCHEMAS["tickets"]
+
 RAW_SHEETS = [
     "tickets", "ticket_payments", "stock_moves", "purchase_orders", "store_stock",
     "patrons", "menu_products", "staff_members", "providers",

@@ -25,6 +25,10 @@ CASES = [
     (P.unsold_products, P.UNSOLD_PRODUCTS_SQL),
     (P.customer_product_variety, P.CUSTOMER_PRODUCT_VARIETY_SQL),
     (P.sale_basket_size, P.SALE_BASKET_SIZE_SQL),
+    (P.category_stats_by_store, P.CATEGORY_STATS_BY_STORE_SQL),
+    (P.dashboard_monthly_view, P.DASHBOARD_MONTHLY_VIEW_SQL),
+    (P.products_by_category, P.PRODUCTS_BY_CATEGORY_SQL),
+    (P.melt_measures, P.MELT_MEASURES_SQL),
 ]
 
 
