@@ -1,14 +1,15 @@
 """Main text of web pages by composite text density.
 
 Pages are parsed leniently: unclosed and stray tags, broken character references and cut-off
-pages are normal. Menus, headers and footers of the page, sidebars, notices, adverts, forms
-and reader comments are left out first, by element, role, class and id.
-
-For every remaining node the characters per tag are weighed down by its share of link text.
-The node whose children have the greatest sum of densities holds the core of the article. From
-there the subtree grows upwards as long as the parent is at least as dense as the thinnest node
-between the core and the body, or up to an enclosing ``article`` or ``main``. Its blocks are
-returned in page order, one per line, each with single spaces. Null and empty pages give an empty text.
+pages are normal. Menus, headers and footers of the page, adverts, forms and the like are left
+out first, by element and role. A class or id that names such a box only makes it a suspect.
+
+For every remaining node the characters per tag are weighed down by its share of link text, and
+count less in suspects and not at all for what is around them. The node whose children have the greatest sum of densities holds the core
+of the article. An enclosing ``article`` or ``main`` is the article; without one it is the
+outermost block around the core. Suspects inside the article go if they are thin, or hold reader comments
+or a sidebar; headings and what encloses the core always stay. The blocks are returned in page
+order, one per line, each with single spaces. Null and empty pages give an empty text.
 """
 
 from __future__ import annotations
@@ -26,10 +27,16 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "audio", "video", "canvas", "map", *RAW}
 LEFT_OUT_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alertdialog", "alert", "menu", "menubar", "form"}
-LEFT_OUT_WORDS = set(
+SUSPECT_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget related"
     " share sharing social cookie cookies consent notice notices alert popup modal newsletter subscribe subscription signup login search comment comments disqus respond reply replies pagination pager".split()
 )
+#: Suspects that are no part of an article however much text they hold.
+APART_WORDS = {"sidebar", "comments", "disqus", "replies"}
+#: With these a class tells what a node has or lacks, not what it is.
+STATE_WORDS = {"has", "have", "with", "without", "no", "not"}
+SUSPECT_WEIGHT = 0.25
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that a missing end tag inside them can't leave.
 HOLDS = {"body", "article", "main", "section", "div", "table", "ul", "ol", "dl", "td", "th", "blockquote", "nav", "aside", "footer", "header", "form", "li", "figure"}
@@ -40,13 +47,15 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "items", "chars", "tags", "link_chars", "link_tags", "density", "total", "suspect", "apart", "heading")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent = tag, parent
         self.items: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.suspect = self.apart = False
+        self.heading = tag in HEADINGS
 
 
 def is_left_out(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -58,11 +67,23 @@ def is_left_out(tag: str, attributes: str, inside_article: bool) -> bool:
         name, value = found[1].lower(), found[2] or found[3] or found[4] or ""
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in LEFT_OUT_ROLES:
             return True
-        if name in ("class", "id") and any(part.lower() in LEFT_OUT_WORDS for part in _PART.findall(value)):
-            return True
     return False
 
 
+def suspicion(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
+    """Whether class or id name a box that is seldom part of an article, and whether one that never is."""
+    suspect = apart = False
+    if "=" in attributes and tag not in ("html", "body", "article", "main") and tag not in HEADINGS:
+        for found in _ATTRIBUTE.finditer(attributes):
+            if found[1].lower() in ("class", "id"):
+                for name in (found[2] or found[3] or found[4] or "").split():
+                    parts = {part.lower() for part in _PART.findall(name)}
+                    if not parts & STATE_WORDS:
+                        suspect |= bool(parts & SUSPECT_WORDS - ({"header"} if inside_article or "article" in parts else set()))
+                        apart |= bool(parts & APART_WORDS)
+    return suspect, apart
+
+
 def parse(html: str) -> Node:
     """The tree of a page without the parts that are left out."""
     root = node = Node("html", None)
@@ -102,6 +123,7 @@ def parse(html: str) -> Node:
             at = skip(html, at, tag)
             continue
         new = Node(tag, node)
+        new.suspect, new.apart = suspicion(tag, found[3], inside is not None)
         node.items.append(new)
         if tag not in VOID and not found[3].endswith("/"):
             node = new
@@ -136,6 +158,7 @@ def measure(root: Node) -> None:
                 node.tags += item.tags + 1
                 node.link_chars += item.link_chars
                 node.link_tags += item.link_tags + (item.tag == "a")
+                node.heading |= item.heading
             else:
                 node.chars += len(item.strip())
         if node.tag == "a":
@@ -147,7 +170,12 @@ def measure(root: Node) -> None:
             base = math.log(node.chars / plain * links + body_links / body_chars * node.chars + math.e)
             weight = node.chars / max(1, links) * max(1, node.tags) / max(1, node.link_tags)
             node.density = node.chars / max(1, node.tags) * math.log(max(weight, 1)) / math.log(max(base, 1.0001))
-        node.total = sum(i.density if isinstance(i, Node) else 0 for i in node.items)
+    weights = {root: 1.0}
+    for node in order:
+        weight = weights[node] = SUSPECT_WEIGHT if node.suspect else weights[node.parent] if node.parent else 1.0
+        for item in node.items:
+            if isinstance(item, Node):
+                node.total += item.density * weight * (not item.suspect)
 
 
 def main_node(root: Node) -> Node:
@@ -158,18 +186,27 @@ def main_node(root: Node) -> Node:
         if node.total > best.total or best is root and node.tag == "body":
             best = node
         stack += [i for i in node.items if isinstance(i, Node)]
+    while best.tag in INLINE and best.parent:
+        best = best.parent
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    for node in reversed(path):
-        if node.tag in ("article", "main"):
-            return node
-    while best.tag in INLINE and best.parent:
-        best = best.parent
-    threshold = min(node.density for node in path)
-    while best.parent and best.parent.tag not in ("body", "html") and best.parent.density >= threshold:
-        best = best.parent
-    return best
+    enclosing = [node for node in path if node.tag in ("article", "main")]
+    blocks = [node for node in path if node.tag not in ("body", "html")]
+    top = (enclosing or blocks or path[:1])[-1]
+    way = path[: path.index(top) + 1]
+    kept = set(way)
+    drop_suspects(top, kept)
+    return top
+
+
+def drop_suspects(top: Node, way: set[Node]) -> None:
+    """Take out suspects that are apart from the article or less than half as dense as it."""
+    stack = [top]
+    while stack:
+        node = stack.pop()
+        node.items = [i for i in node.items if isinstance(i, str) or i in way or not i.suspect or not i.apart and i.density >= top.density / 2]
+        stack += [i for i in node.items if isinstance(i, Node)]
 
 
 def text_blocks(node: Node) -> list[str]:

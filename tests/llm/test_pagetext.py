@@ -13,6 +13,13 @@ PAGES = [
     (f"<body><header><h1>Site</h1></header><div id='main-content'><div><p>{LONG}</p><p>{LONG}</p></div></div><div class='sidebar'>{LONG}</div><section id=comments><p>{LONG * 3}</section>", f"{LONG.strip()}\n{LONG.strip()}"),
     (f"<article><p>{LONG}<script>var a='</p>'</script></p><!-- <p>no</p> --><form><input>x</form><div class=ad>buy</div><ul><li>a<li>b</ul>end &lt;b&gt; &#233;&am", f"{LONG.strip()}\na\nb\nend <b> é&am"),
     ("<article><p>short</p></article><div role=alert>" + LONG, "short"),
+    (f"<body><div id='content' class='has-sidebar'><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar>{LONG}</div>", f"T\n{LONG.strip()}\n{LONG.strip()}"),
+    (f"<body><div class='sidebar-layout'><p>{LONG}</p><p>{LONG}</p></div><div>Call us</div>", f"{LONG.strip()}\n{LONG.strip()}"),
+    (
+        f"<article><div class='article-header'><h1>T</h1><p>by A</p></div><p>{LONG}</p><h2 id='search'>S</h2><p>{LONG}</p><section id='related-work'><h2 id='related-work-title'>R</h2><p>{LONG}</p></section>"
+        f"<div class='related'><h3>More</h3><a href=/a>one</a> <a href=/b>two</a></div><div class='comments'><p>{LONG}</p></div></article>",
+        f"T\nby A\n{LONG.strip()}\nS\n{LONG.strip()}\nR\n{LONG.strip()}",
+    ),
     ("just text, 1 < 2 and no tags", "just text, 1 < 2 and no tags"),
 ]
 
