@@ -7,7 +7,8 @@ out first, by element and role. A class or id that names such a box only makes i
 For every remaining node the characters per tag are weighed down by its share of link text, and
 count less in suspects and not at all for what is around them. The node whose children have the greatest sum of densities holds the core
 of the article. An enclosing ``article`` or ``main`` is the article; without one it is the
-outermost block around the core. Suspects inside the article go if they are thin, or hold reader comments
+outermost block around the core, less the boxes beside the way to the core that are thinner than
+the thinnest node on it. Suspects inside the article go if they are thin, or hold reader comments
 or a sidebar; headings and what encloses the core always stay. The blocks are returned in page
 order, one per line, each with single spaces. Null and empty pages give an empty text.
 """
@@ -37,6 +38,8 @@ APART_WORDS = {"sidebar", "comments", "disqus", "replies"}
 STATE_WORDS = {"has", "have", "with", "without", "no", "not"}
 SUSPECT_WEIGHT = 0.25
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
+#: Elements that hold text rather than boxes.
+TEXT = {"p", "pre", "blockquote", "figure", "hr", *HEADINGS, *INLINE}
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that a missing end tag inside them can't leave.
 HOLDS = {"body", "article", "main", "section", "div", "table", "ul", "ol", "dl", "td", "th", "blockquote", "nav", "aside", "footer", "header", "form", "li", "figure"}
@@ -196,10 +199,19 @@ def main_node(root: Node) -> Node:
     top = (enclosing or blocks or path[:1])[-1]
     way = path[: path.index(top) + 1]
     kept = set(way)
+    if not enclosing:
+        threshold = min(node.density for node in way)
+        for node in way[1:] if blocks else way:
+            node.items = [i for i in node.items if isinstance(i, str) or i in kept or not is_beside(i, threshold, node is best)]
     drop_suspects(top, kept)
     return top
 
 
+def is_beside(node: Node, threshold: float, in_core: bool) -> bool:
+    """Whether a node is a thin box of links or, outside the core, of other text without a heading."""
+    return node.tag not in TEXT and node.density < threshold and (2 * node.link_chars > node.chars or not in_core and not node.heading)
+
+
 def drop_suspects(top: Node, way: set[Node]) -> None:
     """Take out suspects that are apart from the article or less than half as dense as it."""
     stack = [top]

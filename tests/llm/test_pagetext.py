@@ -20,6 +20,11 @@ PAGES = [
         f"<div class='related'><h3>More</h3><a href=/a>one</a> <a href=/b>two</a></div><div class='comments'><p>{LONG}</p></div></article>",
         f"T\nby A\n{LONG.strip()}\nS\n{LONG.strip()}\nR\n{LONG.strip()}",
     ),
+    (
+        f"<body><div><ul><li><a href=/a>Page one</a><li><a href=/b>Page two</a></ul><div><h1>T</h1></div><div><p>{LONG}</p><p>{LONG}</p><ul><li>a<li>b</ul></div>"
+        "<div>Call us</div><div><h3>More</h3><a href=/c>Another page</a><a href=/d>And another</a></div></div>",
+        f"T\n{LONG.strip()}\n{LONG.strip()}\na\nb",
+    ),
     ("just text, 1 < 2 and no tags", "just text, 1 < 2 and no tags"),
 ]
 
