@@ -2,7 +2,7 @@
 
 Each series (one store, or one product) is bounded by its number of days, so
 per-series fits run in ``groupBy(key).applyInPandas`` with numpy least squares;
-many series fit in parallel across the cluster. Pooled tree models use MLlib.
+many series fit in parallel across the cluster. The pooled product forest uses MLlib.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brasa.operators.series import calendar_features, lag_features, rolling_means, temporal_split
+from brasa.operators.boosting import boosted_predictions
+from brasa.operators.series import calendar_features, lag_features, regression_metrics, rolling_means, temporal_split
 
 Z80 = 1.2815515655446004  # standard normal quantile for a central 80% interval
 WEEKLY_ORDER, YEARLY_ORDER = 3, 10
@@ -51,14 +52,12 @@ def _holiday_matrix(dates: pd.DatetimeIndex, holidays: pd.DataFrame) -> np.ndarr
     return np.column_stack(cols)
 
 
-def fit_additive(pdf: pd.DataFrame, horizon: int, holidays: pd.DataFrame | None) -> pd.DataFrame:
-    """Piecewise-linear trend with changepoints, weekly and yearly Fourier terms and holiday windows,
-    fitted by penalized least squares; 80% bounds from the residual spread."""
-    pdf = pdf.sort_values("ds")
-    hist = pd.to_datetime(pdf["ds"]).reset_index(drop=True)
-    y = pdf["y"].to_numpy(float)
-    future = pd.date_range(hist.iloc[-1] + pd.Timedelta(days=1), periods=horizon, freq="D")
-    dates = pd.DatetimeIndex(list(hist) + list(future))
+def additive_parts(hist: pd.Series, y: np.ndarray, dates: pd.DatetimeIndex, holidays: pd.DataFrame | None) -> pd.DataFrame:
+    """Piecewise-linear trend with changepoints, weekly and yearly Fourier terms and holiday windows, fitted to
+    the days ``hist`` by penalized least squares and evaluated on ``dates``, which begin with those days.
+
+    The less of a year the history covers, the more its yearly term is held back: it can't be told from the trend.
+    """
     day0 = hist.iloc[0]
     span = max((hist.iloc[-1] - day0).days, 1)
     t = np.asarray((dates - day0).days, dtype=float) / span
@@ -69,28 +68,32 @@ def fit_additive(pdf: pd.DataFrame, horizon: int, holidays: pd.DataFrame | None)
     hinge = np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.zeros((len(t), 0))
     days = np.asarray((dates - pd.Timestamp("1970-01-01")).days, dtype=float)
     weekly = _fourier(days, 7.0, WEEKLY_ORDER)
-    yearly = _fourier(days, 365.25, YEARLY_ORDER) if span >= 365 else np.zeros((len(t), 0))
+    yearly = _fourier(days, 365.25, YEARLY_ORDER)
     hol = _holiday_matrix(dates, holidays)
-    blocks = [np.ones((len(t), 1)), t[:, None], hinge, weekly, yearly, hol]
-    X = np.column_stack(blocks)
+    blocks = {"trend": np.column_stack([np.ones(len(t)), t, hinge]), "weekly": weekly, "yearly": yearly, "holidays": hol}
+    X = np.column_stack(list(blocks.values()))
     scale = max(np.abs(y).max(), 1.0)
-    penalty = np.concatenate([[0.0, 0.0], np.full(hinge.shape[1], 1.0 / CHANGEPOINT_PRIOR),
-                              np.full(weekly.shape[1] + yearly.shape[1] + hol.shape[1], 0.1)])
+    penalty = np.concatenate([[0.0, 0.0], np.full(hinge.shape[1], 1.0 / CHANGEPOINT_PRIOR), np.full(weekly.shape[1], 0.1),
+                              np.full(yearly.shape[1], 0.1 * max(1.0, 365.25 / span) ** 4), np.full(hol.shape[1], 0.1)])
     Xh = X[:n_hist]
     A = Xh.T @ Xh + np.diag(penalty) * n_hist * 1e-3
     beta = np.linalg.solve(A + 1e-9 * np.eye(len(A)), Xh.T @ (y / scale)) * scale
-    parts = np.cumsum([b.shape[1] for b in blocks])
-    trend = X[:, :parts[2]] @ beta[:parts[2]]
-    wk = X[:, parts[2]:parts[3]] @ beta[parts[2]:parts[3]]
-    yr = X[:, parts[3]:parts[4]] @ beta[parts[3]:parts[4]]
-    hd = X[:, parts[4]:] @ beta[parts[4]:]
-    yhat = trend + wk + yr + hd
-    resid = y - yhat[:n_hist]
-    sd = float(np.std(resid, ddof=1)) if n_hist > 2 else 0.0
+    ends = np.cumsum([b.shape[1] for b in blocks.values()])
+    return pd.DataFrame({name: block @ beta[end - block.shape[1]:end] for (name, block), end in zip(blocks.items(), ends)})
+
+
+def fit_additive(pdf: pd.DataFrame, horizon: int, holidays: pd.DataFrame | None) -> pd.DataFrame:
+    """History and ``horizon`` more days of one series; 80% bounds from the residual spread."""
+    pdf = pdf.sort_values("ds")
+    hist = pd.to_datetime(pdf["ds"]).reset_index(drop=True)
+    y = pdf["y"].to_numpy(float)
+    dates = pd.DatetimeIndex([*hist, *pd.date_range(hist.iloc[-1] + pd.Timedelta(days=1), periods=horizon, freq="D")])
+    parts = additive_parts(hist, y, dates, holidays)
+    yhat = parts.sum(axis=1).to_numpy()
+    sd = float(np.std(y - yhat[:len(y)], ddof=1)) if len(y) > 2 else 0.0
     return pd.DataFrame({
         "store_id": pdf["store_id"].iloc[0], "ds": dates.date, "yhat": yhat, "lower": yhat - Z80 * sd,
-        "upper": yhat + Z80 * sd, "is_future": np.arange(len(dates)) >= n_hist, "trend": trend, "weekly": wk,
-        "yearly": yr, "holidays": hd})
+        "upper": yhat + Z80 * sd, "is_future": np.arange(len(dates)) >= len(y), **parts})
 
 
 def forecast_additive(series: DataFrame, holidays: DataFrame | None = None, horizon: int = 365, key: str = "store_id") -> DataFrame:
@@ -172,28 +175,29 @@ def fit_sarima(y: np.ndarray, s: int = 7, max_pq: int = 5, max_seasonal: int = 2
     return best, resid
 
 
+def sarima_path(y: np.ndarray, days: int, s: int = 7) -> np.ndarray | None:
+    """Forecasts, floored at 0, for the ``days`` after ``y``; None if ``y`` is too short for any order."""
+    fitted, resid = fit_sarima(y, s)
+    if fitted is None:
+        return None
+    _, _, beta, lags, elags = fitted
+    hist, errs, preds = list(y), list(resid), []
+    for _ in range(days):
+        x = [1.0] + [hist[-L] if L <= len(hist) else 0.0 for L in lags] + [errs[-L] if L <= len(errs) else 0.0 for L in elags]
+        hist.append(float(np.dot(beta, x)))
+        errs.append(0.0)
+        preds.append(max(0.0, hist[-1]))
+    return np.array(preds)
+
+
 def forecast_sarima_split(pdf: pd.DataFrame, train_share: float = 0.6, s: int = 7) -> pd.DataFrame:
     pdf = pdf.sort_values("ds").reset_index(drop=True)
-    n = len(pdf)
-    n_train = int(math.floor(train_share * n))
+    n_train = int(math.floor(train_share * len(pdf)))
     y = pdf["y"].to_numpy(float)
     test = pdf.iloc[n_train:]
-    if len(test) == 0:
-        return pd.DataFrame(columns=["store_id", "ds", "actual", "predicted"])
-    fitted, resid = fit_sarima(y[:n_train], s) if n_train > 3 else (None, None)
-    hist = list(y[:n_train])
-    errs = list(resid) if resid is not None else []
-    preds = []
-    for _ in range(len(test)):
-        if fitted is None:
-            yh = float(np.mean(hist)) if hist else 0.0
-        else:
-            _, _, beta, lags, elags = fitted
-            x = [1.0] + [hist[-L] if L <= len(hist) else 0.0 for L in lags] + [errs[-L] if L <= len(errs) else 0.0 for L in elags]
-            yh = float(np.dot(beta, x))
-        preds.append(max(0.0, yh))
-        hist.append(yh)
-        errs.append(0.0)
+    preds = sarima_path(y[:n_train], len(test), s) if n_train > 3 else None
+    if preds is None:
+        preds = np.full(len(test), max(0.0, float(np.mean(y[:n_train]))) if n_train else 0.0)
     return pd.DataFrame({"store_id": test["store_id"].to_numpy(), "ds": test["ds"].to_numpy(),
                          "actual": test["y"].to_numpy(float), "predicted": preds})
 
@@ -207,26 +211,78 @@ def forecast_sarima(series: DataFrame) -> DataFrame:
         fit, "store_id long, ds date, actual double, predicted double")
 
 
-BOOST_FEATURES = ["weekday", "month", "week", "weekend_i", "dom"] + [f"lag_{k}" for k in range(1, 8)] + [
+BOOST_FEATURES = ["weekday", "month", "week", "weekend", "dom"] + [f"lag_{k}" for k in range(1, 8)] + [
     "mean_7", "mean_14", "mean_30"]
 
 
-def forecast_boosted(series: DataFrame, rounds: int = 500, seed: int = 123) -> DataFrame:
-    """One-step-ahead pooled boosted trees on calendar fields, 7 lags and 3 rolling means; predictions >= 0."""
-    f = rolling_means(lag_features(calendar_features(series)))
-    f = temporal_split(f).withColumn("weekend_i", F.col("weekend").cast("int"))
-    complete = F.lit(True)
-    for c in BOOST_FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    assembled = VectorAssembler(inputCols=BOOST_FEATURES, outputCol="features", handleInvalid="keep").transform(
-        f.select("store_id", "ds", "y", "is_train", complete.alias("_complete"),
-                 *[F.col(c).cast("double").alias(c) for c in BOOST_FEATURES]))
-    train = assembled.where("is_train AND _complete").persist()
-    model = GBTRegressor(maxIter=rounds, maxDepth=4, stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=3,
-                         seed=seed, labelCol="y", featuresCol="features").fit(train)
-    test = assembled.where("NOT is_train")
-    return model.transform(test).select("store_id", "ds", F.col("y").alias("actual"),
-                                        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted"))
+def boosting_features(series: DataFrame) -> DataFrame:
+    """The series with its train and test rows, calendar fields, 7 lags and 3 rolling means."""
+    f = temporal_split(rolling_means(lag_features(calendar_features(series))))
+    return f.select("store_id", "ds", "y", "is_train", *[F.col(c).cast("double").alias(c) for c in BOOST_FEATURES])
+
+
+def _boosted_test(pdf: pd.DataFrame, rounds: int) -> np.ndarray:
+    """One-step-ahead predictions for a store's test rows; missing if no training row has all features."""
+    train = pdf[pdf["is_train"]].dropna(subset=[*BOOST_FEATURES, "y"])
+    test = pdf.loc[~pdf["is_train"], BOOST_FEATURES].to_numpy(float)
+    if train.empty:
+        return np.full(len(test), np.nan)
+    found = boosted_predictions(train[BOOST_FEATURES].to_numpy(float), train["y"].to_numpy(float), test, rounds)
+    return np.maximum(found, 0.0)
+
+
+def forecast_boosted(series: DataFrame, rounds: int = 500) -> DataFrame:
+    """One-step-ahead boosted trees per store on calendar fields, lags and rolling means; predictions >= 0.
+
+    A store without a complete training row is predicted by the mean of its training days.
+    """
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        test = pdf[~pdf["is_train"]]
+        mean = pdf.loc[pdf["is_train"], "y"].mean() if pdf["is_train"].any() else 0.0
+        found = _boosted_test(pdf, rounds)
+        return pd.DataFrame({"store_id": test["store_id"], "ds": test["ds"], "actual": test["y"],
+                             "predicted": np.where(np.isnan(found), max(mean, 0.0), found)})
+
+    return boosting_features(series).groupBy("store_id").applyInPandas(
+        fit, "store_id long, ds date, actual double, predicted double")
+
+
+HOLDOUT_MODELS = ["additive", "sarima", "boosted"]
+
+
+def holdout_forecasts(series: DataFrame, holidays: DataFrame | None = None, rounds: int = 500) -> DataFrame:
+    """(store_id, model, ds, actual, predicted) of every test row for the three forecast families.
+
+    One grouped pass fits all three on the same training rows of a store. Only the boosted trees see actual
+    sales of earlier test days. ``predicted`` is null where the training rows are too few for a model.
+    """
+    hol = holidays.toPandas() if holidays is not None else None
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds").reset_index(drop=True)
+        dates, y = pd.to_datetime(pdf["ds"]), pdf["y"].to_numpy(float)
+        n = int(pdf["is_train"].sum())
+        none = np.full(len(pdf) - n, np.nan)
+        additive = additive_parts(dates[:n], y[:n], pd.DatetimeIndex(dates), hol).sum(axis=1).to_numpy()[n:] if n > 1 else none
+        sarima = sarima_path(y[:n], len(none)) if n > 3 else None
+        found = {"additive": additive, "sarima": none if sarima is None else sarima, "boosted": _boosted_test(pdf, rounds)}
+        return pd.concat([pd.DataFrame({"store_id": pdf["store_id"][n:], "model": model, "ds": pdf["ds"][n:], "actual": y[n:],
+                                        "predicted": predicted}) for model, predicted in found.items()])
+
+    out = boosting_features(series).groupBy("store_id").applyInPandas(
+        fit, "store_id long, model string, ds date, actual double, predicted double")
+    return out.withColumn("predicted", F.when(~F.isnan("predicted"), F.col("predicted")))
+
+
+def compare_holdout(forecasts: DataFrame) -> DataFrame:
+    """Error metrics per store and model over the test days with sales, and each store's winner by the lowest MAPE."""
+    days = forecasts.groupBy("store_id", "model").agg(F.count_if(F.col("actual") > 0).alias("n"))
+    metrics = regression_metrics(forecasts, ["store_id", "model"], "actual", "predicted").drop("n")
+    order = F.array_position(F.array(*map(F.lit, HOLDOUT_MODELS)), F.col("model"))
+    first = F.row_number().over(Window.partitionBy("store_id").orderBy(F.col("mape").asc_nulls_last(), order))
+    return days.join(metrics, ["store_id", "model"]).select(
+        "store_id", "model", "n", "mae", "rmse", "mape", "r2", ((first == 1) & F.col("mape").isNotNull()).alias("winner"))
 
 
 DEMAND_FEATURES = ["weekday", "month", "week", "weekend_i", "level", "weekday_level"]

@@ -4,7 +4,10 @@ import math
 import numpy as np
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from brasa.operators import forecast as FC
+from brasa.operators.boosting import boosted_predictions
 from brasa.plans import forecast as P
 from brasa.plans import series as S
 
@@ -57,3 +60,64 @@ def test_boosted_and_demand_laws(spark, root_small):
     assert (d.groupby("product_name").size() == 7).all() and (d.units >= 0).all()
     w = P.demand_week_summary(spark, root_small).toPandas()
     assert (w.peak <= w.total).all() and ((w.total / 7).round(1) == w["mean"]).all()
+
+
+def test_boosted_trees_learn_steps_and_products():
+    rng = np.random.default_rng(1)
+    x = rng.uniform(-1, 1, (900, 3))
+    x[::50, 2] = np.nan
+    y = np.where(x[:, 0] > 0.2, 5.0, 1.0) + 2 * x[:, 0] * x[:, 1]
+    found = boosted_predictions(np.nan_to_num(x[:600]), y[:600], x[600:], 300)
+    assert np.mean((found - y[600:]) ** 2) < 0.1 * np.var(y)
+    alike = boosted_predictions(np.ones((5, 2)), np.full(5, 7.0), np.zeros((2, 2)), 10)
+    assert np.allclose(alike, 7.0)
+
+
+def made_up_stores(spark):
+    """Made-up daily sales: a weekly wave, a store with closed days, one of three days and one of a single day."""
+    days = pd.date_range("2023-03-01", periods=300, freq="D")
+    wave = 100 + np.array([0, 10, 20, 30, 60, 80, 40], float)[days.dayofweek]
+    rows = [(1, d, v) for d, v in zip(days.date, wave.tolist())] + [(2, d, 0.0 if d.day == 5 else v / 2) for d, v in zip(days.date, wave.tolist())]
+    rows += [(3, d, 10.0) for d in days.date[:3]] + [(4, days.date[0], 5.0), (5, days.date[0], 0.0)]
+    return spark.createDataFrame(rows, "store_id long, ds date, y double")
+
+
+def test_holdout_comparison_scores_the_same_days(spark):
+    series = made_up_stores(spark)
+    forecasts = FC.holdout_forecasts(series, None, 80).toPandas()
+    got = FC.compare_holdout(spark.createDataFrame(forecasts, "store_id long, model string, ds date, actual double, predicted double"))
+    got = got.toPandas().set_index(["store_id", "model"])
+    assert len(got) == 15 and (got.groupby("store_id").n.nunique() == 1).all()
+    assert got.n.groupby("store_id").first().to_dict() == {1: 120, 2: 116, 3: 2, 4: 1, 5: 0}
+    for (store, model), g in forecasts.groupby(["store_id", "model"]):
+        g = g[(g.actual > 0) & g.predicted.notna()]
+        row = got.loc[(store, model)]
+        if g.empty:
+            assert row[["mae", "rmse", "mape", "r2"]].isna().all() and not row.winner
+            continue
+        gap = (g.actual - g.predicted).abs()
+        assert abs(row.mae - gap.mean()) < 1e-9 and abs(row.rmse - (gap**2).mean() ** 0.5) < 1e-9
+        assert abs(row.mape - 100 * (gap / g.actual).mean()) <= 0.0051
+    assert got.winner.groupby("store_id").sum().to_dict() == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
+    assert (got.mape[1] < 10).all()
+
+
+def test_held_out_days_do_not_reach_the_fits(spark):
+    """Other sales on the last day change no forecast: no model sees a test day before it predicts it."""
+    series = made_up_stores(spark).where("store_id = 1")
+    changed = series.withColumn("y", F.when(F.col("ds") == dt.date(2023, 12, 25), 9999.0).otherwise(F.col("y")))
+    a, b = (FC.holdout_forecasts(s, None, 20).toPandas().sort_values(["model", "ds"]) for s in (series, changed))
+    assert np.allclose(a.predicted, b.predicted)
+
+
+def test_holdout_comparison_covers_every_store(spark, root_small):
+    out = P.forecast_holdout_comparison(spark, root_small).toPandas()
+    stores = {r.store_id for r in spark.read.parquet(f"{root_small}/chain_tickets.parquet").where("sold_at is not null").select("store_id").distinct().collect()}
+    assert len(out) == 3 * len(stores) and set(out.store_id) == stores
+    assert (out.groupby("store_id").winner.sum() <= 1).all()
+
+
+def test_short_history_has_a_yearly_term(spark):
+    parts = FC.forecast_additive(made_up_stores(spark).where("store_id = 1"), None, 365).toPandas()
+    assert parts.yearly.abs().max() > 0
+    assert parts.yhat.between(50, 250).all()
