@@ -286,6 +286,16 @@ def extended_grid(spark: SparkSession, root: str) -> DataFrame:
     return S.stock_training_grid(features(spark, root), extended=True)
 
 
+def stockout_boosting_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Validation error after each boosting round of the stock-out model, until it no longer falls."""
+    from brasa.operators import models as M
+    grid = S.stock_training_grid(features(spark, root)).withColumn("level_id", F.concat_ws(":", "stock_id", "step"))
+    split = S.stratified_split(grid, "label", "level_id").select("level_id", "is_train")
+    rows = M.assemble(grid.join(split, "level_id"), S.EXTENDED_FEATURES).select("features", "label_d", "is_train").persist()
+    found = M.boosting_rounds(rows.where("is_train"), rows.where("NOT is_train"))
+    return spark.createDataFrame(found, "round int, error double, best boolean")
+
+
 def cross_validate_stockout(spark: SparkSession, root: str) -> DataFrame:
     from brasa.operators import models as M
     rows = M.cross_validate(extended_grid(spark, root), S.EXTENDED_FEATURES, "stock_id", fold_trees=FOLD_TREES,

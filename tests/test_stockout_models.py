@@ -1,3 +1,6 @@
+import numpy as np
+
+from brasa.operators import models as M
 from brasa.plans import inventory as P
 
 
@@ -14,3 +17,26 @@ def test_risk_band_follows_probability(spark, root_mid):
 def test_importances_sum_to_one(spark, root_mid):
     imp = P.feature_importance(spark, root_mid).toPandas()
     assert len(imp) == 9 and abs(imp.importance.sum() - 1) < 1e-6 and list(imp["rank"]) == list(range(1, 10))
+
+
+def made_up_levels(spark, n=400):
+    """Made-up rows whose label follows one feature, with every ninth label turned round."""
+    rng = np.random.default_rng(3)
+    x = rng.uniform(0, 1, (n, 2))
+    rows = [(float(a), float(b), int((a > 0.5) != (i % 9 == 0))) for i, (a, b) in enumerate(x)]
+    return M.assemble(spark.createDataFrame(rows, "a double, b double, label int"), ["a", "b"]).persist()
+
+
+def test_boosting_stops_after_the_best_round(spark):
+    rows = made_up_levels(spark)
+    train, rest = rows.where("a < 0.3 OR b > 0.4"), rows.where("a >= 0.3 AND b <= 0.4")
+    found = M.boosting_rounds(train, rest, most=12, patience=3)
+    assert [r[0] for r in found] == list(range(1, len(found) + 1))
+    errors = [r[1] for r in found]
+    best = errors.index(min(errors))
+    assert [r[2] for r in found].index(True) == best and sum(r[2] for r in found) == 1
+    assert len(found) == min(12, best + 1 + 3)
+    model = M.boosted(len(found)).fit(train)
+    wrong = model.transform(rest).where("prediction <> label_d").count() / rest.count()
+    assert abs(wrong - errors[-1]) < 1e-12
+    assert M.boosting_rounds(train.where("label = 1"), rest) == []
