@@ -1,12 +1,10 @@
 """Model families side by side, and the refresh job that rebuilds every model result.
 
-``compare_model_families`` fits the competing models of each task, reduces
-each to a few metrics and scores them with the task's weighted criteria:
-every metric is scaled to 0..100 across the task's models by
-(x - min) / (max - min + 1e-10), inverted when lower is better, weighted and
-summed (rounded to one place). A metric that is null for every model is
-skipped; a null for one model makes that model's score null. The first
-criterion of each task names the winner.
+``compare_model_families`` fits the competing models of each task and scores them with the task's weighted
+criteria: every metric is scaled to 0..100 across the task's models by (x - min) / (max - min + 1e-10),
+inverted when lower is better, weighted and summed. A missing metric adds nothing. Anomaly detectors
+are scored by how near the share of tickets that they flag is to 1%. The first criterion of each task
+names the winner; ties go to the model listed first.
 
 ``refresh_all_models`` runs the model jobs in order, writes each result as a
 new version of a stored table, and keeps going when one of them fails.
@@ -16,116 +14,99 @@ from __future__ import annotations
 
 import time
 import traceback
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Weighted criteria per task: metric, weight and whether lower is better. The first one picks the winner.
 CRITERIA = {
     "forecast": [("mape", 0.40, True), ("rmse", 0.25, True), ("r2", 0.20, False)],
     "segments": [("silhouette", 0.55, False)],
-    "rules": [("max_lift", 0.35, False), ("useful_rules", 0.30, False)],
+    "rules": [("max_lift", 0.35, False), ("strong", 0.30, False)],
     "stockout": [("f1", 0.35, False), ("recall", 0.25, False)],
-    "anomalies": [("closeness_to_1pct", 1.0, False)],
+    "anomalies": [("flagged_pct", 1.0, False)],
 }
-USEFUL_LIFT = 1.5
-
-
-def weighted_scores(metrics: DataFrame, criteria=CRITERIA) -> DataFrame:
-    """(task, model, score, winner) from long (task, model, metric, value) rows."""
-    spark = metrics.sparkSession
-    crit = spark.createDataFrame([(t, m, float(w), bool(lo), i) for t, cs in criteria.items() for i, (m, w, lo) in enumerate(cs)],
-                                 "task string, metric string, weight double, lower_better boolean, position int")
-    m = metrics.join(F.broadcast(crit), ["task", "metric"])
-    span = m.groupBy("task", "metric").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"), F.count("value").alias("_n"))
-    j = m.join(span, ["task", "metric"]).where(F.col("_n") > 0)
-    scaled = 100 * (F.col("value") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(1e-10))
-    j = j.withColumn("_s", F.when(F.col("lower_better"), 100 - scaled).otherwise(scaled) * F.col("weight"))
-    score = j.groupBy("task", "model").agg(
-        F.when(F.count_if(F.col("value").isNull()) > 0, F.lit(None)).otherwise(F.round(F.sum("_s"), 1)).alias("score"))
-    first = m.where(F.col("position") == 0).select("task", "model", "value", "lower_better")
-    # One row per model of a task: ranking a handful of rows.
-    order = F.when(F.col("lower_better"), F.col("value")).otherwise(-F.col("value"))
-    best = first.withColumn("_r", F.row_number().over(Window.partitionBy("task").orderBy(order.asc_nulls_last(), "model")))
-    return score.join(best.select("task", "model", (F.col("_r") == 1).alias("winner")), ["task", "model"], "left")
-
-
-def _long(task: str, wide: DataFrame, model_col: str, metrics: list[str]) -> DataFrame:
-    return wide.select(F.lit(task).alias("task"), F.col(model_col).alias("model"), F.inline(F.array(*[
-        F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in metrics])))
-
-
-def regression_scores(pairs: DataFrame) -> DataFrame:
-    """MAE, RMSE, MAPE (over nonzero actuals) and R-squared per model of (model, actual, predicted) rows."""
-    ok = pairs.where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
-    mean = ok.groupBy("model").agg(F.avg("actual").alias("_m"))
-    e = ok.join(mean, "model")
-    err = F.col("actual") - F.col("predicted")
-    return e.groupBy("model").agg(
-        F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
-        (100 * F.avg(F.when(F.col("actual") != 0, F.abs(err / F.col("actual"))))).alias("mape"),
-        (1 - F.sum(err * err) / F.sum((F.col("actual") - F.col("_m")) ** 2)).alias("r2"))
-
-
-def forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
-    from brasa.plans import forecast as FC
-    pairs = FC.forecast_sarima(spark, root).select(F.lit("seasonal_arima").alias("model"), "actual", "predicted").unionByName(
-        FC.forecast_boosted(spark, root).select(F.lit("boosted_trees").alias("model"), "actual", "predicted"))
-    return _long("forecast", regression_scores(pairs), "model", ["mape", "rmse", "r2", "mae"])
-
-
-def segment_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Silhouette (sampled, on the six extended z features), cluster count and noise share per method."""
+#: Models of each task in the order that decides ties.
+MODELS = {
+    "forecast": ["additive", "sarima", "boosted"],
+    "segments": ["kmeans", "dbscan", "gmm"],
+    "rules": ["itemsets"],
+    "stockout": ["forest", "boosted", "logistic"],
+    "anomalies": ["isolation", "lof", "one_class"],
+}
+EXPECTED_PCT = 1.0
+
+Metrics = dict[str, dict[str, float | None]]
+
+
+def score_models(task: str, metrics: Metrics) -> list[tuple]:
+    """(task, model, metric, value, score, winner) rows for the few models of a task."""
+    criteria, models = CRITERIA[task], [m for m in MODELS[task] if m in metrics]
+    scores = dict.fromkeys(models, 0.0)
+    for metric, weight, lower in criteria:
+        known = {m: metrics[m][metric] for m in models if metrics[m][metric] is not None}
+        for model, value in known.items():
+            scaled = 100 * (value - min(known.values())) / (max(known.values()) - min(known.values()) + 1e-10)
+            if task == "anomalies":
+                scaled = 100 - 10 * abs(value - EXPECTED_PCT)
+            scores[model] += weight * (100 - scaled if lower else scaled)
+    first, _, lower = criteria[0]
+    known = [m for m in models if metrics[m][first] is not None]
+    rank = {m: abs(metrics[m][first] - EXPECTED_PCT) if task == "anomalies" else metrics[m][first] * (1 if lower else -1) for m in known}
+    winner = min(known, key=rank.get, default=None)
+    return [(task, m, metric, metrics[m][metric], round(scores[m], 1), m == winner) for m in models for metric, _, _ in criteria]
+
+
+def by_model(wide: DataFrame, metrics: list[str]) -> Metrics:
+    """The rows of a table with one row per model."""
+    return {r["model"]: {m: None if r[m] is None else float(r[m]) for m in metrics} for r in wide.collect()}
+
+
+def forecast_metrics(spark: SparkSession, root: str) -> Metrics:
+    """The three families on the same held-out days, all stores' days together."""
+    from brasa.operators.forecast import holdout_forecasts
+    from brasa.operators.series import regression_metrics
+    from brasa.plans.common import table
+    from brasa.plans.series import daily_series
+    found = holdout_forecasts(daily_series(spark, root), table(spark, root, "holiday_days"))
+    return by_model(regression_metrics(found, ["model"], "actual", "predicted"), ["mape", "rmse", "r2"])
+
+
+def segment_metrics(spark: SparkSession, root: str) -> Metrics:
+    """Silhouette of each segmentation on the features that it used, noise left out."""
     from brasa.operators import segments as G
     from brasa.plans import segments as P
-    feats = P.extended_features(spark, root).select("customer_name", "features")
+    wide = P.extended_features(spark, root).select("customer_name", "features")
     labels = {
-        "kmeans": P.kmeans_segments(spark, root).select("customer_name", "cluster"),
-        "gaussian_mixture": P.gmm_segments(spark, root).select("customer_name", F.col("component").alias("cluster")),
-        "dbscan": P.dbscan_segments(spark, root).select("customer_name", "cluster"),
+        "kmeans": P.kmeans_assigned(spark, root),
+        "gmm": P.gmm_segments(spark, root).select("customer_name", F.col("component").alias("cluster")).join(wide, "customer_name"),
+        "dbscan": P.dbscan_segments(spark, root).where("cluster > 0").select("customer_name", "cluster").join(wide, "customer_name"),
     }
-    rows = []
-    for name, lab in labels.items():
-        j = feats.join(lab, "customer_name").persist()
-        clustered = j.where("cluster > 0")
-        sil = G.silhouette_sample(clustered, "customer_name").first()["silhouette"]
-        st = j.agg(F.count_distinct(F.when(F.col("cluster") > 0, F.col("cluster"))).alias("k"),
-                   (100 * F.avg((F.col("cluster") == 0).cast("double"))).alias("noise_pct")).first()
-        rows.append(("segments", name, "silhouette", sil))
-        rows.append(("segments", name, "clusters", float(st["k"])))
-        rows.append(("segments", name, "noise_pct", float(st["noise_pct"])))
-    return spark.createDataFrame(rows, "task string, model string, metric string, value double")
-
-
-def rule_metrics(spark: SparkSession, root: str, support: float = 0.01, confidence: float = 0.30) -> DataFrame:
-    """Exact two- and three-product rules against MLlib FP-growth rules on the same baskets."""
-    from pyspark.ml.fpm import FPGrowth
+    return {name: {"silhouette": G.silhouette_sample(found.persist(), "customer_name").first()["silhouette"]} for name, found in labels.items()}
+
+
+def rule_metrics(spark: SparkSession, root: str) -> Metrics:
+    """The best row of the threshold sweep."""
     from brasa.plans import baskets as B
-    exact = B.association_rules(spark, root).select(F.lit("exact_itemsets").alias("model"), "lift")
-    bk = B.build_baskets(spark, root).select("items")
-    fp = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(bk).associationRules
-    fp = fp.where((F.size("antecedent") <= 2) & (F.size("consequent") == 1)).select(
-        F.lit("fp_growth").alias("model"), F.round("lift", 2).alias("lift"))
-    wide = exact.unionByName(fp).groupBy("model").agg(
-        F.max("lift").alias("max_lift"), F.count_if(F.col("lift") > USEFUL_LIFT).alias("useful_rules"),
-        F.count(F.lit(1)).alias("rules"))
-    return _long("rules", wide, "model", ["max_lift", "useful_rules", "rules"])
-
-
-def stockout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    best = B.rule_threshold_sweep(spark, root).where("best").withColumn("model", F.lit("itemsets"))
+    return by_model(best, ["max_lift", "strong"])
+
+
+def stockout_metrics(spark: SparkSession, root: str) -> Metrics:
+    """The three classifiers on stock rows that none of them was fitted on."""
     from brasa.plans import inventory as I
-    return _long("stockout", I.stockout_model_comparison(spark, root), "model", ["f1", "recall", "cv_f1_mean", "precision", "auc"])
+    names = {"random_forest": "forest", "boosted_trees": "boosted", "ridge_logistic": "logistic"}
+    found = by_model(I.stockout_model_comparison(spark, root, folds=0), ["f1", "recall"])
+    return {names[m]: values for m, values in found.items()}
 
 
-def anomaly_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Flagged share per detector and its closeness to the expected 1% (100 - 10·|pct - 1|)."""
+def anomaly_metrics(spark: SparkSession, root: str) -> Metrics:
+    """Share of all tickets that each detector flags."""
     from brasa.plans import anomaly as A
-    flags = A.detector_flags(spark, root)
-    n = A.anomaly_features(spark, root).count()
-    wide = flags.groupBy("detector").agg(F.count(F.lit(1)).alias("flagged")).withColumn(
-        "pct", 100 * F.col("flagged") / F.lit(max(n, 1))).withColumn("closeness_to_1pct", 100 - 10 * F.abs(F.col("pct") - 1))
-    return _long("anomalies", wide, "detector", ["closeness_to_1pct", "pct", "flagged"])
+    names = {"isolation_forest": "isolation", "lof": "lof", "one_class": "one_class"}
+    tickets = A.anomaly_features(spark, root).count()
+    flagged = {r["detector"]: r["count"] for r in A.detector_flags(spark, root).groupBy("detector").count().collect()}
+    return {m: {"flagged_pct": 100 * flagged.get(d, 0) / tickets if tickets else None} for d, m in names.items()}
 
 
 TASKS = {"forecast": forecast_metrics, "segments": segment_metrics, "rules": rule_metrics,
@@ -133,12 +114,9 @@ TASKS = {"forecast": forecast_metrics, "segments": segment_metrics, "rules": rul
 
 
 def compare_model_families(spark: SparkSession, root: str) -> DataFrame:
-    """Per task and model: every metric as a map, the weighted score and the winner."""
-    metrics = reduce(DataFrame.unionByName, [fn(spark, root) for fn in TASKS.values()]).persist()
-    scores = weighted_scores(metrics)
-    wide = metrics.groupBy("task", "model").agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"))
-    return wide.join(scores, ["task", "model"], "left").select(
-        "task", "model", "metrics", "score", F.coalesce("winner", F.lit(False)).alias("winner"))
+    """One row per task, model and metric, with the model's weighted score and whether it wins its task."""
+    rows = [row for task, measure in TASKS.items() for row in score_models(task, measure(spark, root))]
+    return spark.createDataFrame(rows, "task string, model string, metric string, value double, score double, winner boolean")
 
 
 def _model_jobs():

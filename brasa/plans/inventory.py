@@ -305,14 +305,14 @@ def cross_validate_stockout(spark: SparkSession, root: str) -> DataFrame:
                                       F.count(F.lit(1)).alias("folds"))
 
 
-def stockout_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+def stockout_model_comparison(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """Forest, boosted trees and ridge logistic regression on the extended features: cross-validated
     F1 on a stratified 80% of the stock rows (with their grid levels) and metrics on the other 20%."""
     from brasa.operators import models as M
     feats = features(spark, root)
     split = S.stratified_split(feats, "label", "stock_id")
     grid = extended_grid(spark, root).join(split.select("stock_id", "is_train"), "stock_id")
-    rows = M.compare_classifiers(grid.where("is_train"), grid.where("NOT is_train"), S.EXTENDED_FEATURES, "stock_id",
+    rows = M.compare_classifiers(grid.where("is_train"), grid.where("NOT is_train"), S.EXTENDED_FEATURES, "stock_id", folds,
                                  final_trees=FINAL_TREES, fold_trees=FOLD_TREES, rounds=BOOST_ROUNDS)
     return spark.createDataFrame(rows, "model string, cv_f1_mean double, cv_f1_sd double, tp bigint, fp bigint, fn bigint, "
                                        "tn bigint, accuracy double, precision double, recall double, f1 double, "

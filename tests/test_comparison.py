@@ -3,23 +3,21 @@ from pyspark.sql import functions as F
 from brasa.plans import comparison as C
 
 
-def test_weighted_scores_scale_invert_and_pick_first_metric(spark):
-    rows = [("forecast", "a", "mape", 10.0), ("forecast", "a", "rmse", 5.0), ("forecast", "a", "r2", 0.5),
-            ("forecast", "b", "mape", 20.0), ("forecast", "b", "rmse", 3.0), ("forecast", "b", "r2", 0.9),
-            ("forecast", "c", "mape", 15.0), ("forecast", "c", "rmse", None), ("forecast", "c", "r2", 0.7),
-            ("rules", "x", "max_lift", None), ("rules", "x", "useful_rules", 4.0),
-            ("rules", "y", "max_lift", None), ("rules", "y", "useful_rules", 2.0)]
-    m = spark.createDataFrame(rows, "task string, model string, metric string, value double")
-    got = {(r.task, r.model): (r.score, r.winner) for r in C.weighted_scores(m).collect()}
-    eps = 1e-10
-    a = 0.40 * 100 * (1 - 0 / (10 + eps)) + 0.25 * 100 * (1 - 2 / (2 + eps)) + 0.20 * 100 * 0 / (0.4 + eps)
-    b = 0.40 * 100 * (1 - 10 / (10 + eps)) + 0.25 * 100 * (1 - 0 / (2 + eps)) + 0.20 * 100 * 0.4 / (0.4 + eps)
-    assert got[("forecast", "a")] == (round(a, 1), True)
-    assert got[("forecast", "b")] == (round(b, 1), False)
-    assert got[("forecast", "c")] == (None, False)
-    # A metric null for every model is skipped rather than voiding the score.
-    assert got[("rules", "x")][0] == 30.0
-    assert got[("rules", "y")][0] == 0.0
+def test_scores_scale_invert_and_pick_the_first_metric():
+    found = C.score_models("forecast", {
+        "boosted": {"mape": 10.0, "rmse": 5.0, "r2": 0.5}, "sarima": {"mape": 10.0, "rmse": 3.0, "r2": 0.9},
+        "additive": {"mape": None, "rmse": 4.0, "r2": 0.7}})
+    assert [r[:3] for r in found] == [("forecast", m, k) for m in ("additive", "sarima", "boosted") for k in ("mape", "rmse", "r2")]
+    scores = {r[1]: (r[4], r[5]) for r in found}
+    # Equal errors scale to 0, which is the best; a missing one adds nothing.
+    assert scores == {"additive": (22.5, False), "sarima": (85.0, True), "boosted": (40.0, False)}
+
+
+def test_detectors_score_by_distance_from_one_percent():
+    found = C.score_models("anomalies", {"isolation": {"flagged_pct": 0.5}, "lof": {"flagged_pct": 1.2}, "one_class": {"flagged_pct": None}})
+    assert [(r[1], r[4], r[5]) for r in found] == [("isolation", 95.0, False), ("lof", 98.0, True), ("one_class", 0.0, False)]
+    assert C.score_models("rules", {"itemsets": {"max_lift": None, "strong": 2.0}}) == [
+        ("rules", "itemsets", "max_lift", None, 0.0, False), ("rules", "itemsets", "strong", 2.0, 0.0, False)]
 
 
 def test_refresh_continues_after_a_failure(spark, tmp_path):
