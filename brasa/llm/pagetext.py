@@ -8,8 +8,9 @@ For every remaining node the characters per tag are weighed down by its share of
 count less in suspects and not at all for what is around them. The node whose children have the greatest sum of densities holds the core
 of the article. An enclosing ``article`` or ``main`` is the article; without one it is the
 outermost block around the core, less the boxes beside the way to the core that are thinner than
-the thinnest node on it. Suspects inside the article go if they are thin, or hold reader comments
-or a sidebar; headings and what encloses the core always stay. The blocks are returned in page
+the thinnest node on it. Boxes of links that are thinner than that go from an ``article`` or ``main``
+too. Suspects inside the article go if they are thin, or hold reader comments, a sidebar or a
+cookie notice; headings and what encloses the core, be it a form, always stay. The blocks are returned in page
 order, one per line, each with single spaces. Null and empty pages give an empty text.
 """
 
@@ -26,14 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object"}
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
-LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "audio", "video", "canvas", "map", *RAW}
+HEAD = {"base", "link", "meta"}
+LEFT_OUT = {"nav", "footer", "aside", "button", "select", "menu", "dialog", "audio", "video", "canvas", "map", *RAW}
 LEFT_OUT_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alertdialog", "alert", "menu", "menubar", "form"}
 SUSPECT_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget related"
     " share sharing social cookie cookies consent notice notices alert popup modal newsletter subscribe subscription signup login search comment comments disqus respond reply replies pagination pager".split()
 )
 #: Suspects that are no part of an article however much text they hold.
-APART_WORDS = {"sidebar", "comments", "disqus", "replies"}
+APART_WORDS = {"sidebar", "comment", "comments", "disqus", "replies", "consent"}
+#: Words that make a box about cookies a notice rather than a recipe.
+NOTICE_WORDS = {"notice", "notices", "banner", "bar", "popup", "modal", "alert", "message", "overlay", "policy"}
 #: With these a class tells what a node has or lacks, not what it is.
 STATE_WORDS = {"has", "have", "with", "without", "no", "not"}
 SUSPECT_WEIGHT = 0.25
@@ -50,7 +54,7 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "chars", "tags", "link_chars", "link_tags", "density", "total", "suspect", "apart", "heading")
+    __slots__ = ("tag", "parent", "items", "chars", "tags", "link_chars", "link_tags", "density", "total", "suspect", "apart", "heading", "in_article")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent = tag, parent
@@ -59,10 +63,11 @@ class Node:
         self.density = self.total = 0.0
         self.suspect = self.apart = False
         self.heading = tag in HEADINGS
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
 
 
 def is_left_out(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not inside_article:
+    if tag in LEFT_OUT or tag == "header" and not inside_article or tag == "form" and inside_article:
         return True
     if tag in ("html", "body", "article", "main") or "=" not in attributes and "hidden" not in attributes:
         return False
@@ -75,22 +80,22 @@ def is_left_out(tag: str, attributes: str, inside_article: bool) -> bool:
 
 def suspicion(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
     """Whether class or id name a box that is seldom part of an article, and whether one that never is."""
-    suspect = apart = False
-    if "=" in attributes and tag not in ("html", "body", "article", "main") and tag not in HEADINGS:
+    suspect = apart = tag == "form"
+    if "=" in attributes and tag not in ("html", "body", "main") and tag not in HEADINGS and (tag != "article" or inside_article):
         for found in _ATTRIBUTE.finditer(attributes):
             if found[1].lower() in ("class", "id"):
                 for name in (found[2] or found[3] or found[4] or "").split():
                     parts = {part.lower() for part in _PART.findall(name)}
                     if not parts & STATE_WORDS:
                         suspect |= bool(parts & SUSPECT_WORDS - ({"header"} if inside_article or "article" in parts else set()))
-                        apart |= bool(parts & APART_WORDS)
+                        apart |= bool(parts & APART_WORDS or parts & {"cookie", "cookies"} and parts & NOTICE_WORDS)
     return suspect, apart
 
 
 def parse(html: str) -> Node:
     """The tree of a page without the parts that are left out."""
     root = node = Node("html", None)
-    at = 0
+    at, in_head = 0, False
     while True:
         found = _TOKEN.search(html, at)
         text = html[at : found.start() if found else len(html)]
@@ -102,6 +107,12 @@ def parse(html: str) -> Node:
         closing, tag = found[1], (found[2] or "").lower()
         if not tag or tag == "html":
             continue
+        if tag == "head":
+            in_head = not closing
+            continue
+        if in_head and tag in HEAD:
+            continue
+        in_head &= tag in RAW
         if closing:
             up = node
             while up.parent and up.tag != tag and not (up.tag in HOLDS and tag not in HOLDS):
@@ -119,14 +130,11 @@ def parse(html: str) -> Node:
                 if up.tag in closed and up.parent:
                     up = up.parent
             node = up
-        inside = node
-        while inside and inside.tag not in ("article", "main"):
-            inside = inside.parent
-        if tag not in VOID and is_left_out(tag, found[3], inside is not None):
+        if tag not in VOID and is_left_out(tag, found[3], node.in_article):
             at = skip(html, at, tag)
             continue
         new = Node(tag, node)
-        new.suspect, new.apart = suspicion(tag, found[3], inside is not None)
+        new.suspect, new.apart = suspicion(tag, found[3], node.in_article)
         node.items.append(new)
         if tag not in VOID and not found[3].endswith("/"):
             node = new
@@ -149,6 +157,20 @@ def skip(html: str, at: int, tag: str) -> int:
     return first_part if first_part is not None else len(html)
 
 
+def drop_forms(root: Node) -> None:
+    """Take out forms beside an article or main part; those around one, or on a page without one, stay."""
+    order = [root]
+    for node in order:
+        order += [i for i in node.items if isinstance(i, Node)]
+    around = set()
+    for node in reversed(order):
+        if node.tag in ("article", "main") or node in around:
+            around |= {node, node.parent}
+    if around:
+        for node in order:
+            node.items = [i for i in node.items if isinstance(i, str) or i.tag != "form" or i in around]
+
+
 def measure(root: Node) -> None:
     """Fill in counts, densities and sums of child densities, children first."""
     order = [root]
@@ -182,6 +204,7 @@ def measure(root: Node) -> None:
 
 
 def main_node(root: Node) -> Node:
+    drop_forms(root)
     measure(root)
     best, stack = root, [root]
     while stack:
@@ -199,16 +222,15 @@ def main_node(root: Node) -> Node:
     top = (enclosing or blocks or path[:1])[-1]
     way = path[: path.index(top) + 1]
     kept = set(way)
-    if not enclosing:
-        threshold = min(node.density for node in way)
-        for node in way[1:] if blocks else way:
-            node.items = [i for i in node.items if isinstance(i, str) or i in kept or not is_beside(i, threshold, node is best)]
+    threshold = min(node.density for node in way)
+    for node in way if enclosing or not blocks else way[1:]:
+        node.items = [i for i in node.items if isinstance(i, str) or i in kept or not is_beside(i, threshold, bool(enclosing) or node is best)]
     drop_suspects(top, kept)
     return top
 
 
 def is_beside(node: Node, threshold: float, in_core: bool) -> bool:
-    """Whether a node is a thin box of links or, outside the core, of other text without a heading."""
+    """Whether a node is a thin box of links or, outside the core or the article, of other text without a heading."""
     return node.tag not in TEXT and node.density < threshold and (2 * node.link_chars > node.chars or not in_core and not node.heading)
 
 

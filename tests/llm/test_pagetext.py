@@ -25,6 +25,17 @@ PAGES = [
         "<div>Call us</div><div><h3>More</h3><a href=/c>Another page</a><a href=/d>And another</a></div></div>",
         f"T\n{LONG.strip()}\n{LONG.strip()}\na\nb",
     ),
+    (f"<body><form id=aspnetForm action=/><input type=hidden value=x><nav>Menu</nav><article><h1>T</h1><p>{LONG}</p></article></form>", f"T\n{LONG.strip()}"),
+    (f"<body><form action=/><div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div></form>", f"T\n{LONG.strip()}\n{LONG.strip()}"),
+    (f"<body><form action=/find><p>{LONG}</p><p>{LONG}</p></form><article><p>short</p></article>", "short"),
+    (f"<html><head><title>No</title><meta charset=utf-8><script>'<div>'</script><h1>T</h1><p>{LONG}</p>", f"T\n{LONG.strip()}"),
+    (
+        f"<main><h1>T</h1><p>{LONG}</p><p>{LONG}</p><ul><li><a href=/a>Page one</a><li><a href=/b>Page two</a></ul><div class='cookie-notice'><p>{LONG}</p></div>"
+        f"<section class='comment-section'><p>{LONG}</p></section><div class=comment><p>{LONG}</p></div><article class=comment><p>{LONG}</p></article></main>",
+        f"T\n{LONG.strip()}\n{LONG.strip()}",
+    ),
+    (f"<article><div class='cookie-recipe'><h2>Cookies</h2><p>{LONG}</p></div></article>", f"Cookies\n{LONG.strip()}"),
+    ("<div>" * 40000 + "deep", "deep"),
     ("just text, 1 < 2 and no tags", "just text, 1 < 2 and no tags"),
 ]
 
