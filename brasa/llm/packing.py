@@ -4,7 +4,8 @@ The number of pieces of each length is a histogram of at most ``size`` entries,
 corpus. A configuration linear program over it decides which lengths share a sequence: its
 variables are the ways to fill one. Multiplicative weights price the lengths by how far they
 are still uncovered, and a knapsack by dynamic programming finds the best filling at those
-prices. The solution is rounded down, and the few pieces left go where they fit best.
+prices. The solution, or the share of it that needs the fewest sequences in the end, is rounded
+down, and the pieces left go where they fit best.
 
 Each filling then stands for a range of sequences. The pieces of a length are numbered, in
 buckets so that a length that many documents share is spread, and look up their place.
@@ -32,6 +33,8 @@ from brasa.llm.store import stored
 SIZE = 2048
 END_TOKEN = 0
 ROUNDS = 400
+#: Shares of the program's solution that are tried as the fixed part of a packing.
+FIXED_SHARES = (1.0, 0.9, 0.5, 0.0)
 #: Pieces of one length and bucket, on average at most.
 BUCKET_ROWS = 50_000
 
@@ -80,14 +83,24 @@ def solve_fillings(lengths: np.ndarray, counts: np.ndarray, size: int, rounds: i
 
 
 def pack_histogram(lengths: np.ndarray, counts: np.ndarray, size: int = SIZE) -> list[tuple[int, list[int]]]:
-    """Groups of equal sequences that hold all pieces: (how many, the lengths in each)."""
+    """Groups of equal sequences that hold all pieces: (how many, the lengths in each).
+
+    Fixing all of the program's solution suits histograms with many pieces per length. With few,
+    rounding down leaves an uneven rest, so smaller shares are tried too; the fewest sequences win.
+    """
+    if not len(lengths):
+        return []
+    fillings = sorted(solve_fillings(lengths, counts.astype(float), size), key=lambda f: -f[1])
+    return min((round_fillings(fillings, share, lengths, counts, size) for share in FIXED_SHARES), key=lambda groups: sum(many for many, _ in groups))
+
+
+def round_fillings(fillings: list[tuple[np.ndarray, float]], share: float, lengths: np.ndarray, counts: np.ndarray, size: int) -> list[tuple[int, list[int]]]:
+    """Use each filling ``share`` of its times, rounded down, and put the rest where it fits best, longest first."""
     left = counts.astype(np.int64).copy()
     groups: list[tuple[int, list[int]]] = []
-    if not len(lengths):
-        return groups
-    for filling, times in sorted(solve_fillings(lengths, counts.astype(float), size), key=lambda f: -f[1]):
+    for filling, times in fillings:
         used = filling > 0
-        whole = min(int(times), int((left[used] // filling[used]).min()))
+        whole = min(int(share * times), int((left[used] // filling[used]).min()))
         if whole:
             left -= whole * filling
             groups.append((whole, np.repeat(lengths, filling).tolist()))

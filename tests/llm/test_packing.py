@@ -1,5 +1,6 @@
 import os
 import zlib
+from bisect import bisect_left, insort
 from collections import defaultdict
 
 import numpy as np
@@ -28,6 +29,23 @@ def test_histograms_are_packed_close_to_the_bound():
     assert packing.pack_histogram(np.zeros(0, int), np.zeros(0, int)) == []
 
 
+def best_fit_decreasing(lengths, size):
+    rooms, used = [], 0
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(rooms, length)
+        used += at == len(rooms)
+        insort(rooms, (rooms.pop(at) if at < len(rooms) else size) - length)
+    return used
+
+
+def test_no_more_sequences_than_best_fit_decreasing():
+    rng = np.random.default_rng(3)
+    for draw in (rng.uniform(1, 2049, 9000), rng.uniform(600, 1500, 9000), rng.uniform(400, 1200, 9000), rng.lognormal(6, 1, 9000), rng.lognormal(7, 0.5, 9000)):
+        pieces = np.clip(draw, 1, 2048).astype(int)
+        lengths, counts = np.unique(pieces, return_counts=True)
+        assert check(packing.pack_histogram(lengths, counts), lengths, counts, 2048) <= best_fit_decreasing(pieces.tolist(), 2048)
+
+
 def test_every_token_has_one_place(spark, monkeypatch):
     monkeypatch.setattr(packing, "BUCKET_ROWS", 5)
     rng = np.random.default_rng(2)
