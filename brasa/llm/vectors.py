@@ -7,7 +7,7 @@ of values that the lists have left, bound its score from below and above. Readin
 few candidates can still qualify; their scores are then resolved. The best of each block are
 merged per query.
 
-Components become ``floor(SCALE * x)``. Vectors that are null, or hold a null or a number that is
+Components become ``floor(SCALE * x)`` and scores are exact as long as they fit 64 bits. Vectors that are null, or hold a null or a number that is
 not finite, take no part, and vectors of different size do not meet. All rows with a query's
 id are its own; if several have it, the smallest vector is the query.
 """
@@ -29,6 +29,8 @@ QUERY_BLOCK = 512
 DEPTHS = (0.6, 0.8, 0.9)
 #: Reading stops when no more than this share of the candidates can still qualify.
 FEW = 0.1
+#: Bounds are floating-point sums and allow for this relative error; scores are exact.
+ROUNDING = 1e-12
 
 
 def pack_vectors(rows: DataFrame, size: int) -> DataFrame:
@@ -39,7 +41,7 @@ def pack_vectors(rows: DataFrame, size: int) -> DataFrame:
 
         def block(width: int) -> pa.RecordBatch:
             ids, data = zip(*held.pop(width), strict=True)
-            return pa.RecordBatch.from_arrays([pa.array([width], pa.int32()), pa.array([np.array(ids, "<i8").tobytes()]), pa.array([np.stack(data).astype("<i4").tobytes()])], names=["width", "ids", "data"])
+            return pa.RecordBatch.from_arrays([pa.array([width], pa.int32()), pa.array([np.array(ids, "<i8").tobytes()]), pa.array([np.stack(data).astype("<i8").tobytes()])], names=["width", "ids", "data"])
 
         for batch in batches:
             for name, vector in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -62,7 +64,8 @@ class SortedLists:
     """The candidates of a block in order of each component."""
 
     def __init__(self, ids: np.ndarray, data: np.ndarray):
-        self.ids, self.data = ids, data.astype(np.float64)
+        self.ids, self.whole, self.data = ids, data, data.astype(np.float64)
+        self.widest = np.abs(self.data).max(0)
         self.order = np.argsort(data, axis=0, kind="stable")
 
     def open_candidates(self, queries: np.ndarray, own: np.ndarray, count: int) -> np.ndarray:
@@ -70,7 +73,7 @@ class SortedLists:
         size = len(self.ids)
         still = ~own
         seen, unread = np.zeros_like(self.data), np.ones_like(self.data)
-        read = 0
+        read, rounding = 0, ROUNDING * (np.abs(queries) @ self.widest)
         for share in DEPTHS:
             depth = int(size * share / 2)
             if size <= 2 * count or depth <= read:
@@ -81,7 +84,7 @@ class SortedLists:
             read = depth
             low, high = (np.take_along_axis(self.data, self.order[at : at + 1], 0)[0] for at in (read, size - read - 1))
             middle = seen @ queries.T + unread @ (queries * (low + high) / 2).T
-            slack = unread @ (np.abs(queries) * (high - low) / 2).T
+            slack = unread @ (np.abs(queries) * (high - low) / 2).T + rounding
             surely = np.where(own, -np.inf, middle - slack)
             still = ~own & (middle + slack >= np.partition(surely, size - count, axis=0)[size - count])
             if still.mean() <= FEW:
@@ -90,10 +93,10 @@ class SortedLists:
 
     def top(self, queries: np.ndarray, names: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per query, ids and scores of its ``count`` best candidates, ties to smaller ids."""
-        still, out = self.open_candidates(queries, self.ids[:, None] == names, count), []
+        still, out = self.open_candidates(queries.astype(np.float64), self.ids[:, None] == names, count), []
         for at, query in enumerate(queries):
             near = np.flatnonzero(still[:, at])
-            ids, scores = self.ids[near], self.data[near] @ query
+            ids, scores = self.ids[near], self.whole[near] @ query
             if len(ids) > count:
                 near = scores >= np.partition(scores, len(scores) - count)[len(scores) - count]
                 ids, scores = ids[near], scores[near]
@@ -117,12 +120,12 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, top: int = TOP) -
             for row in batch.to_pylist():
                 if lists is None or row["ids"] != last:
                     last = row["ids"]
-                    lists = SortedLists(np.frombuffer(last, "<i8"), np.frombuffer(row["data"], "<i4").reshape(-1, row["width"]))
+                    lists = SortedLists(np.frombuffer(last, "<i8"), np.frombuffer(row["data"], "<i8").reshape(-1, row["width"]))
                 names = np.frombuffer(row["query_ids"], "<i8")
-                data = np.frombuffer(row["query_data"], "<i4").reshape(-1, row["width"]).astype(np.float64)
+                data = np.frombuffer(row["query_data"], "<i8").reshape(-1, row["width"])
                 found = lists.top(data, names, top)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(names, [len(i) for i, _ in found])), pa.array(np.concatenate([i for i, _ in found])), pa.array(np.concatenate([s for _, s in found]).astype(np.int64))], names=["query_id", "vec_id", "score"]
+                    [pa.array(np.repeat(names, [len(i) for i, _ in found])), pa.array(np.concatenate([i for i, _ in found])), pa.array(np.concatenate([s for _, s in found]))], names=["query_id", "vec_id", "score"]
                 )
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

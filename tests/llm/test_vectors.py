@@ -24,3 +24,13 @@ def test_nearest_match_all_scores(spark, monkeypatch, block):
         assert got.pop(query) == {k + 1: (i, scores[i]) for k, i in enumerate(want)}
     assert got == {}
     assert vectors.nearest_vectors(frame.limit(0), frame).count() == 0
+
+
+def test_large_components_give_exact_scores(spark):
+    rng = np.random.default_rng(6)
+    data = rng.integers(-900_000, 900_000, (90, 5)) + rng.integers(0, 1024, (90, 5)) / 1024
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    whole = [[int(np.floor(1024 * x)) for x in v] for v in data]
+    scores = {i: sum(a * b for a, b in zip(whole[0], v, strict=True)) for i, v in enumerate(whole) if i}
+    got = vectors.nearest_vectors(frame.where("vec_id = 0"), frame).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:10]
