@@ -89,11 +89,23 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash every listed segment; its words are attached where this task meets it first."""
+    """Hash every listed segment; its words are attached where this task meets it first.
+
+    Equal rows have one key and the same segments, so one row of each key stands for all its copies.
+    If they are spread over several tasks, each task counts them all, which leaves them repeated.
+    """
     seen: set[int] = set()
+    met: set[int] = set()
     up = np.multiply.accumulate(np.full(2 * WINDOW, _STEP, np.uint64))
     for batch in batches:
-        keys = batch.column("key").to_numpy()
+        new = []
+        for key in batch.column("key").to_pylist():
+            new.append(key not in met)
+            met.add(key)
+        batch = batch.filter(pa.array(new, pa.bool_()))
+        if len(met) > 1_000_000:
+            met.clear()
+        keys, copies = batch.column("key").to_numpy(), batch.column("copies").to_numpy()
         runs = batch.column("runs")
         sizes = runs.value_lengths().to_numpy(zero_copy_only=False)
         place, anchor, hot = (runs.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(3))
@@ -120,8 +132,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if len(seen) > 1_000_000:
                 seen.clear()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[at + row], pa.int64()), pa.array(start, pa.int64()), pa.array(np.where(split, segment, name), pa.int64()), pa.array(segment, pa.int64()), pa.array(content, pa.binary())],
-                names=["key", "start", "anchor", "segment", "content"],
+                [pa.array(keys[at + row], pa.int64()), pa.array(start, pa.int64()), pa.array(np.where(split, segment, name), pa.int64()), pa.array(segment, pa.int64()), pa.array(copies[at + row], pa.int64()), pa.array(content, pa.binary())],
+                names=["key", "start", "anchor", "segment", "copies", "content"],
             )
 
 
@@ -193,10 +205,11 @@ def mark_repeats(docs: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
         texts.mapInArrow(_list_anchors, "key long, place long, anchor long")
         .join(repeated, "anchor")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("place", "anchor", (F.col("times") > HOT).alias("hot"))).alias("runs"))
+        .agg(F.collect_set(F.struct("place", "anchor", (F.col("times") > HOT).alias("hot"))).alias("runs"), F.count("*").alias("listed"))
+        .select("key", "runs", F.expr("listed div size(runs)").alias("copies"))
     )
-    segments = stored(texts.join(runs, "key").mapInArrow(_cut_segments, "key long, start long, anchor long, segment long, content binary"))
-    distinct = segments.groupBy("segment").agg(F.first("anchor").alias("anchor"), F.count("*").alias("times"), F.first("content", ignorenulls=True).alias("content"))
+    segments = stored(texts.join(runs, "key").mapInArrow(_cut_segments, "key long, start long, anchor long, segment long, copies long, content binary"))
+    distinct = segments.groupBy("segment").agg(F.first("anchor").alias("anchor"), F.sum("copies").alias("times"), F.first("content", ignorenulls=True).alias("content"))
     marks = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search_shards, "segment long, marks long")
     found = segments.select("key", "start", "segment").join(marks, "segment").groupBy("key").agg(F.collect_set(F.struct("start", "marks")).alias(name)).withColumnRenamed("key", key)
     return keyed.join(found, key, "left").drop(key), name

@@ -42,6 +42,16 @@ def test_repeated_windows_match_a_direct_count(spark, tmp_path, monkeypatch, hot
     assert got == {i: (len(w), len(w) - len(k), hashlib.sha256(" ".join(k).encode()).hexdigest()) for i, (w, k) in enumerate(zip(words, kept, strict=True))}
 
 
+def test_copies_of_a_row_add_no_segments(spark, monkeypatch):
+    written, keep = [], repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda frame: written.append(keep(frame)) or written[-1])
+    text = " ".join(f"y{k}" for k in range(300))
+    for copies in (2, 400):
+        docs = spark.createDataFrame([(1, text)] * copies, "doc_id long, text string").repartition(4)
+        assert [r.text for r in repeats.cut_repeats(docs).collect()] == [""] * copies
+    assert written[0].count() == written[1].count() > 0
+
+
 def test_cutting_keeps_columns_order_and_gaps(spark):
     words = [f"x{k}" for k in range(40)]
     rows = [(1, "start\nhere " + " ".join(words) + "\n the  end", "k", 1), (None, " ".join(words), "k", 2), (3, None, None, 3), (3, "two\twords", "k", 4)]
