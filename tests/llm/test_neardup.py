@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brasa.llm import neardup
@@ -41,9 +42,8 @@ def made_up_texts():
     return [*texts, texts[5], texts[5], " ".join(base), None, "", " \n", "One two", "one  TWO", "two one", "É b", "é b"]
 
 
-@pytest.mark.parametrize(("dense", "block"), [(neardup.DENSE, neardup.BLOCK), (20, 30)])
-def test_groups_match_all_pairs(spark, monkeypatch, dense, block):
-    monkeypatch.setattr(neardup, "DENSE", dense)
+@pytest.mark.parametrize("block", [neardup.BLOCK, 30])
+def test_groups_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(neardup, "BLOCK", block)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string")
@@ -51,6 +51,52 @@ def test_groups_match_all_pairs(spark, monkeypatch, dense, block):
     assert got == brute(texts)
 
 
+def random_paths(size):
+    """Sorted signature paths of two trees with few different values, so that long prefixes are shared."""
+    rng = np.random.default_rng(5)
+    values = np.where(rng.random((size, neardup.DEEP)) < 0.9, 7, rng.integers(0, 3, (size, neardup.DEEP))).astype(">u2")
+    rows = np.concatenate([rng.integers(0, 2, (size, 1)).astype(np.uint8), values.view(np.uint8)], axis=1)
+    return np.array(sorted(rows.tolist()), np.uint8)
+
+
+def regions(rows, places, depth, dense):
+    """Places of the rows that share ``depth`` values, parted further where they are too many."""
+    groups = {}
+    for at in places:
+        groups.setdefault(bytes(rows[at][: 1 + 2 * depth]), []).append(at)
+    for group in groups.values():
+        yield from regions(rows, group, depth + 1, dense) if len(group) > dense and depth < neardup.DEEP else [group]
+
+
+@pytest.mark.parametrize("dense", [1, 20, 10**6])
+def test_depth_adapts_to_each_region(monkeypatch, dense):
+    monkeypatch.setattr(neardup, "DENSE", dense)
+    rows = random_paths(600)
+    want = {at: group[0] for group in regions(rows, range(600), neardup.DEPTH, dense) for at in group}
+    assert dict(enumerate(neardup.region_starts(rows).tolist())) == want
+    assert len(neardup.region_starts(rows[:0])) == 0
+
+
+def test_regions_hold_together_across_partitions(spark, monkeypatch):
+    rows = random_paths(900)
+    want = {}
+    for group in regions(rows, range(900), neardup.DEPTH, 900):
+        want |= {at: group[0] for at in group[1:]}
+    nodes = spark.createDataFrame([(k, [bytes(r)]) for k, r in enumerate(rows)], "key long, orders array<binary>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = neardup.candidates(nodes)
+        assert {r.node: r.root for r in components(links).collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    monkeypatch.setattr(neardup, "HELD", 50)
+    sorted_rows = pa.table({"path": pa.array([bytes(r) for r in rows], pa.binary()), "key": np.arange(900)})
+    found = pa.Table.from_batches(neardup._neighbours(iter(sorted_rows.to_batches(max_chunksize=40))))
+    links = spark.createDataFrame([(r["a"], r["b"]) for r in found.to_pylist() if r["path"] is None], "a long, b long")
+    assert {r.node: r.root for r in components(links).collect()} == want
+
+
 def test_one_row_of_each_group_stays(spark):
     long = " ".join(f"w{k}" for k in range(60))
     rows = [(4, long, 1), (2, long + " end", 2), (2, long + " end", 2), (None, long, 3), (7, None, 4), (8, "", 5), (9, " ", 6), (3, "other", 7)]
