@@ -193,3 +193,42 @@ def stock_history(stock: DataFrame, moves: DataFrame) -> DataFrame:
     return filled.select(
         "stock_id", "ds", F.round(F.when(moved, F.col("_in")).otherwise(0.0), 3).alias("in_qty"),
         F.round(F.when(moved, F.col("_out")).otherwise(0.0), 3).alias("out_qty"), closing.alias("closing"), (closing <= 0).alias("out_of_stock"))
+
+
+REORDER_FACTORS = [0.5, 1.0, 1.5, 2.0]
+
+
+def reorder_level_replay(stock: DataFrame, moves: DataFrame, factors=REORDER_FACTORS, lead_days: int = 2) -> DataFrame:
+    """Past demand played again with other reorder levels: orders, days short, lost demand and mean stock.
+
+    The level is a factor times the minimum stock; an order fills up to the maximum and arrives ``lead_days``
+    later. Demand is summed per day first, so the array that is folded holds one entry per calendar day.
+    """
+    demand = moves.where("is_out AND quantity > 0").groupBy("store_id", "supply_name", "d").agg(F.round(F.sum("quantity"), 3).alias("q"))
+    following = F.lead("d").over(Window.partitionBy("store_id", "supply_name").orderBy("d"))
+    as_of = moves.agg(F.max("d").alias("as_of"))
+    days = demand.withColumn("following", following).crossJoin(F.broadcast(as_of)).select(
+        "store_id", "supply_name", "d", "q", F.explode(F.sequence("d", F.coalesce(F.date_sub("following", 1), "as_of"))).alias("ds"))
+    series = days.groupBy("store_id", "supply_name").agg(F.array_sort(F.collect_list(
+        F.struct("ds", F.when(F.col("ds") == F.col("d"), F.col("q")).otherwise(0.0).alias("q")))).alias("days"))
+    level, top = F.col("level"), F.round("stock_max", 3)
+
+    def day(state, today):
+        wait = F.greatest(state["wait"] - 1, F.lit(0))
+        begin = F.round(state["stock"] + F.when(state["wait"] == 1, state["coming"]).otherwise(0.0), 3)
+        left = F.greatest(F.round(begin - today["q"], 3), F.lit(0.0))
+        lost = F.greatest(F.round(today["q"] - begin, 3), F.lit(0.0))
+        order = (left <= level) & (wait == 0)
+        return F.struct(
+            left.alias("stock"), F.when(order, lead_days).otherwise(wait).alias("wait"),
+            F.when(order, F.round(top - left, 3)).otherwise(state["coming"]).alias("coming"),
+            (state["orders"] + order.cast("bigint")).alias("orders"), (state["short_days"] + (lost > 0).cast("bigint")).alias("short_days"),
+            F.round(state["lost"] + lost, 3).alias("lost"), (state["held"] + left).alias("held"))
+
+    zero, none = F.lit(0.0), F.lit(0).cast("bigint")
+    start = F.struct(top.alias("stock"), F.lit(0).alias("wait"), zero.alias("coming"), none.alias("orders"), none.alias("short_days"), zero.alias("lost"), zero.alias("held"))
+    tried = stock.where("stock_min IS NOT NULL AND stock_max > 0").select(
+        "stock_id", "store_id", "supply_name", "stock_min", "stock_max", F.explode(F.array(*map(F.lit, factors))).alias("factor"))
+    tried = tried.withColumn("level", F.round(F.col("factor") * F.col("stock_min"), 3)).where("level < stock_max")
+    return tried.join(series, ["store_id", "supply_name"]).select("stock_id", "factor", F.size("days").alias("n"), F.aggregate("days", start, day).alias("end")).select(
+        "stock_id", "factor", "end.orders", "end.short_days", "end.lost", (F.col("end.held") / F.col("n")).alias("mean_stock"))

@@ -345,6 +345,11 @@ def stock_history(spark: SparkSession, root: str) -> DataFrame:
     return V.stock_history(table(spark, root, "store_stock"), moves(spark, root))
 
 
+def reorder_level_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Stock-outs and mean stock that other minimum levels would have given, per store and supply."""
+    return V.reorder_level_replay(table(spark, root, "store_stock"), moves(spark, root))
+
+
 STOCK_HISTORY_SQL = """WITH m AS (
   SELECT store_id, supply_name, CAST(timezone('UTC', moved_at) AS DATE) AS d, lower(trim(move_type)) AS t, quantity AS q FROM stock_moves
   WHERE lower(trim(move_type)) IN ('entrada', 'salida') AND quantity IS NOT NULL AND moved_at IS NOT NULL AND supply_name IS NOT NULL
