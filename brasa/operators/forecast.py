@@ -12,12 +12,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brasa.operators.boosting import boosted_predictions
+from brasa.operators.boosting import boosted_predictions, forest_predictions
 from brasa.operators.series import calendar_features, lag_features, regression_metrics, rolling_means, temporal_split
 
 Z80 = 1.2815515655446004  # standard normal quantile for a central 80% interval
@@ -285,34 +283,59 @@ def compare_holdout(forecasts: DataFrame) -> DataFrame:
         "store_id", "model", "n", "mae", "rmse", "mape", "r2", ((first == 1) & F.col("mape").isNotNull()).alias("winner"))
 
 
-DEMAND_FEATURES = ["weekday", "month", "week", "weekend_i", "level", "weekday_level"]
+DEMAND_FEATURES = ["weekday", "month", "week", "weekend"]
 
 
-def forecast_product_demand(lines: DataFrame, horizon: int = 7, min_days: int = 30, trees: int = 300, seed: int = 123) -> DataFrame:
-    """Pooled forest over products with enough sale days; each product's level and weekday mean are
-    features. Predicts the days after each product's own last sale, rounded and floored at 0."""
+def calendar_forest(days: DataFrame, keys: list[str], trees: int = 300) -> DataFrame:
+    """(keys, ds, predicted) for the rows of ``days`` (keys, ds, y) without ``y``, from a forest per series on calendar fields.
+
+    A task holds one series at a time: at most one row per calendar day.
+    """
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        known = pdf["y"].notna()
+        rows, wanted = pdf[DEMAND_FEATURES].to_numpy(float), pdf.loc[~known, [*keys, "ds"]]
+        return wanted.assign(predicted=forest_predictions(rows[known], pdf.loc[known, "y"].to_numpy(float), rows[~known], trees))
+
+    series = calendar_features(days).select(*keys, "ds", "y", *[F.col(c).cast("int").alias(c) for c in DEMAND_FEATURES])
+    schema = ", ".join(f"{c} {series.schema[c].dataType.simpleString()}" for c in [*keys, "ds"])
+    # Fitting takes far longer than reading, so small partitions must not be merged into one task.
+    parts = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return series.repartition(parts, *keys).groupBy(*keys).applyInPandas(fit, f"{schema}, predicted double")
+
+
+def forecast_product_demand(lines: DataFrame, horizon: int = 7, min_days: int = 30, trees: int = 300) -> DataFrame:
+    """Daily units of each product with enough sale days, for the days after its own last sale; rounded, 0 at least."""
     daily = lines.where(F.col("sold_at").isNotNull()).groupBy("product_name", F.to_date("sold_at").alias("ds")).agg(
         F.coalesce(F.sum("qty"), F.lit(0.0)).alias("y"))
-    stats = daily.groupBy("product_name").agg(F.count(F.lit(1)).alias("_days"), F.avg("y").alias("level"),
-                                              F.max("ds").alias("_last"))
-    kept = daily.join(stats.where(F.col("_days") >= min_days), "product_name")
-    cal = calendar_features(kept).withColumn("weekend_i", F.col("weekend").cast("int"))
-    wmean = cal.groupBy("product_name", "weekday").agg(F.avg("y").alias("weekday_level"))
-    train = cal.join(wmean, ["product_name", "weekday"])
-    future = stats.where(F.col("_days") >= min_days).select(
-        "product_name", "level", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("ds"))
-    future = calendar_features(future).withColumn("weekend_i", F.col("weekend").cast("int")).join(
-        wmean, ["product_name", "weekday"], "left").withColumn("weekday_level", F.coalesce("weekday_level", F.col("level")))
-    asm = VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features")
-
-    def prep(df):
-        return asm.transform(df.select("product_name", "ds", *[F.col(c).cast("double").alias(c) for c in DEMAND_FEATURES],
-                                       *([F.col("y")] if "y" in df.columns else [])))
-
-    tr = prep(train).persist()
-    model = RandomForestRegressor(numTrees=trees, maxDepth=10, seed=seed, labelCol="y", featuresCol="features").fit(tr)
-    return model.transform(prep(future)).select(
-        "product_name", "ds", F.greatest(F.round("prediction", 0), F.lit(0.0)).alias("units"))
+    kept = daily.groupBy("product_name").agg(F.count(F.lit(1)).alias("n"), F.max("ds").alias("last")).where(F.col("n") >= min_days)
+    future = kept.select("product_name", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("ds"), F.lit(None).cast("double").alias("y"))
+    found = calendar_forest(daily.join(kept.select("product_name"), "product_name").unionByName(future), ["product_name"], trees)
+    return found.select("product_name", "ds", F.greatest(F.round("predicted", 0), F.lit(0.0)).alias("units"))
+
+
+def weekly_supply_plan(lines: DataFrame, recipes: DataFrame, stock: DataFrame, as_of: DataFrame, horizon: int = 7,
+                       min_days: int = 30, trees: int = 300) -> DataFrame:
+    """What forecast sales of the coming days take from each store's stock, what is short and when it runs out.
+
+    ``recipes`` (product_name, supply_name, qty) has one recipe per name, ``as_of`` one row with the latest sale
+    date. Only products with a recipe are forecast. Days without a product's sale count as 0.
+    """
+    keys = ["store_id", "product_name"]
+    used = recipes.where("qty > 0")
+    daily = lines.where("qty > 0 AND sold_at IS NOT NULL").join(used.select("product_name").distinct(), "product_name", "left_semi").groupBy(
+        *keys, F.to_date("sold_at").alias("ds")).agg(F.sum("qty").alias("units"))
+    kept = daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("ds").alias("first")).where(F.col("n") >= min_days).crossJoin(F.broadcast(as_of))
+    days = kept.select(*keys, "as_of", F.explode(F.sequence("first", F.date_add("as_of", horizon))).alias("ds")).join(daily, [*keys, "ds"], "left")
+    found = calendar_forest(days.select(*keys, "ds", F.when(F.col("ds") <= F.col("as_of"), F.coalesce("units", F.lit(0.0))).alias("y")), keys, trees)
+    need = found.join(used, "product_name").groupBy("store_id", "supply_name", "ds").agg(F.sum(F.col("predicted") * F.col("qty")).alias("need"))
+    so_far = need.withColumn("so_far", F.sum("need").over(Window.partitionBy("store_id", "supply_name").orderBy("ds")))
+    have = F.greatest(F.coalesce("stock_current", F.lit(0.0)), F.lit(0.0))
+    held = stock.select("stock_id", "store_id", "supply_name", have.alias("in_stock"))
+    plan = held.join(so_far, ["store_id", "supply_name"], "left").groupBy("stock_id", "store_id", "supply_name", "in_stock").agg(
+        F.coalesce(F.max("so_far"), F.lit(0.0)).alias("needed"), F.min(F.when(F.col("so_far") > F.col("in_stock"), F.col("ds"))).alias("run_out"))
+    return plan.select("stock_id", "store_id", "supply_name", "needed", "in_stock",
+                       F.greatest(F.col("needed") - F.col("in_stock"), F.lit(0.0)).alias("short"), "run_out")
 
 
 def demand_week_summary(pred: DataFrame, horizon: int = 7) -> DataFrame:

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from brasa.operators import forecast as FC
-from brasa.operators.boosting import boosted_predictions
+from brasa.operators.boosting import boosted_predictions, forest_predictions
 from brasa.plans import forecast as P
 from brasa.plans import series as S
 
@@ -121,3 +121,27 @@ def test_short_history_has_a_yearly_term(spark):
     parts = FC.forecast_additive(made_up_stores(spark).where("store_id = 1"), None, 365).toPandas()
     assert parts.yearly.abs().max() > 0
     assert parts.yhat.between(50, 250).all()
+
+
+def test_forest_learns_weekdays_within_the_range_of_the_past():
+    rng = np.random.default_rng(4)
+    x = np.stack([rng.integers(1, 8, 400), rng.integers(1, 13, 400)], 1).astype(float)
+    y = np.where(x[:, 0] >= 6, 20.0, 5.0) + rng.normal(0, 1, 400)
+    found = forest_predictions(x[:300], y[:300], x[300:], trees=60)
+    assert np.mean((found - y[300:]) ** 2) < 0.1 * np.var(y)
+    assert y[:300].min() <= found.min() and found.max() <= y[:300].max()
+    assert (forest_predictions(x[:30], np.full(30, 3.0), x[:2], trees=5) == 3).all()
+
+
+def test_weekly_plan_adds_up_constant_sales(spark):
+    """Made-up sales of 4 soups a day for 40 days, each taking half a kilo of rice and one egg."""
+    first = dt.datetime(2024, 1, 1, 12)
+    lines = [(1, "soup", 4.0, first + dt.timedelta(k)) for k in range(40)] + [(1, "rare", 9.0, first), (1, "soup", -5.0, first), (1, "tea", None, first)]
+    recipes = [("soup", "rice", 0.5), ("soup", "egg", 1.0), ("rare", "oil", 1.0), ("soup", "salt", 0.0)]
+    stock = [(1, 1, "rice", 5.0), (2, 1, "egg", 28.0), (3, 1, "oil", None), (4, 2, "rice", -1.0), (5, 1, "egg", None)]
+    as_of = spark.createDataFrame([(dt.date(2024, 2, 9),)], "as_of date")
+    out = FC.weekly_supply_plan(
+        spark.createDataFrame(lines, "store_id long, product_name string, qty double, sold_at timestamp"), spark.createDataFrame(recipes, "product_name string, supply_name string, qty double"),
+        spark.createDataFrame(stock, "stock_id long, store_id long, supply_name string, stock_current double"), as_of, trees=5)
+    got = {r.stock_id: (r.needed, r.in_stock, r.short, r.run_out) for r in out.collect()}
+    assert got == {1: (14.0, 5.0, 9.0, dt.date(2024, 2, 12)), 2: (28.0, 28.0, 0.0, None), 3: (0.0, 0.0, 0.0, None), 4: (0.0, 0.0, 0.0, None), 5: (28.0, 0.0, 28.0, dt.date(2024, 2, 10))}
