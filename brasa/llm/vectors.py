@@ -109,9 +109,10 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, top: int = TOP) -
     """The ``top`` candidates of each query; both frames hold (id, vector)."""
     one = queries.toDF("id", "vector").where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
     asked = pack_vectors(one.repartition(1 + one.count() // QUERY_BLOCK, "id"), QUERY_BLOCK).toDF("width", "query_ids", "query_data")
-    # Blocks of candidates are dealt out over all tasks, and each task gets every block of queries.
-    parts = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    # Blocks of candidates are dealt out over all tasks, and each task gets every block of queries. These copies
+    # are many times the queries' own size, so they must be shuffled: the merge hint keeps Spark from broadcasting them.
+    parts = min(int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + 2 * candidates.count() // BLOCK)
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge")
     pairs = pack_vectors(candidates, BLOCK).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).join(asked, ["width", "part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

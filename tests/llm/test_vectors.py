@@ -34,3 +34,10 @@ def test_large_components_give_exact_scores(spark):
     scores = {i: sum(a * b for a, b in zip(whole[0], v, strict=True)) for i, v in enumerate(whole) if i}
     got = vectors.nearest_vectors(frame.where("vec_id = 0"), frame).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in got] == sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:10]
+
+
+def test_copies_of_queries_are_not_broadcast(spark):
+    rows = spark.range(3000).selectExpr("id", "array(rand(1), rand(2), rand(3)) AS v")
+    found = vectors.nearest_vectors(rows.where("id % 50 = 0"), rows)
+    assert len(found.collect()) == 600
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
