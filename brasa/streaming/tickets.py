@@ -1,22 +1,20 @@
 """Ticket exports as a stream: corrected and late versions, restartable without double counting.
 
-A stateful step keyed by ``ticket_id`` (``applyInPandasWithState``) keeps the
-current version of each ticket in Spark's checkpointed state store. When a
-newer export arrives it emits the retraction of the old version (sign -1) and
-the new version (sign +1); older or repeated exports emit nothing. Every sink
-is a sum over these signed change rows, so arrival order and batching do not
-matter. ``foreachBatch`` writes each micro-batch under its batch id, replacing
-only that batch's own folder, so a replayed batch after a failure changes
-nothing. Sums of money use decimals, so retractions cancel exactly.
+Each micro-batch is cut to the newest version of its tickets and compared with the
+versions stored by earlier batches, by a join on ``ticket_id``. A newer version is
+appended to the stored sales and counts with sign +1, the one that it replaces with
+sign -1; older or repeated exports change nothing. Every sink is a sum over these
+signed change rows, so arrival order and batching do not matter. ``foreachBatch``
+writes each micro-batch under its batch id, replacing only that batch's own folder,
+and reads only earlier ones, so a replayed batch after a failure changes nothing.
+Sums of money use decimals, so retractions cancel exactly.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from brasa.functions.text import is_filled, is_named
 from brasa.operators.changes import patron_full_name, split_person_name
@@ -27,51 +25,32 @@ from brasa.sources.tables import SCHEMAS
 SLOTS = 7
 CARRIED = (["ticket_id", "version_us", "store_id", "sold_us", "total", "customer_name"]
            + [f"product{i}_{p}" for i in range(1, SLOTS + 1) for p in ("name", "qty")])
+DAILY = CARRIED[:5]
 MONEY = T.DecimalType(38, 6)
 
-_TYPES = {"ticket_id": T.LongType(), "version_us": T.LongType(), "store_id": T.LongType(), "sold_us": T.LongType(),
-          "total": T.DoubleType(), "customer_name": T.StringType()}
-for _i in range(1, SLOTS + 1):
-    _TYPES[f"product{_i}_name"] = T.StringType()
-    _TYPES[f"product{_i}_qty"] = T.DoubleType()
-
-STATE_SCHEMA = T.StructType([T.StructField(c, _TYPES[c], True) for c in CARRIED])
-CHANGE_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType(), False)] + list(STATE_SCHEMA.fields))
-
-
-def _changes(key, frames, state):
-    """Keep the newest version per ticket; emit (-old, +new) when a newer one arrives."""
-    best = None
-    for pdf in frames:
-        if len(pdf):
-            row = pdf.loc[pdf["version_us"].idxmax()]
-            if best is None or row["version_us"] > best["version_us"]:
-                best = row
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[1] >= best["version_us"]:
-        return
-    rows = []
-    if old is not None:
-        rows.append([-1, *old])
-    new = [None if pd.isna(best[c]) else best[c] for c in CARRIED]
-    rows.append([1, *new])
-    state.update(tuple(new))
-    out = pd.DataFrame(rows, columns=["sign", *CARRIED])
-    for c in ("ticket_id", "version_us", "store_id", "sold_us"):
-        out[c] = out[c].astype("Int64")
-    yield out
-
-
-def ticket_changes(stream: DataFrame) -> DataFrame:
-    """Signed change rows of current ticket versions from a stream of raw exports."""
-    prepared = stream.select(
-        "ticket_id", F.unix_micros("exported_at").alias("version_us"), "store_id",
-        F.unix_micros("sold_at").alias("sold_us"), "total", "customer_name",
-        *[F.col(f"product{i}_{p}") for i in range(1, SLOTS + 1) for p in ("name", "qty")])
-    return prepared.groupBy("ticket_id").applyInPandasWithState(
-        _changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+def ticket_versions(exports: DataFrame, columns: list[str] = CARRIED) -> DataFrame:
+    """The columns of raw exports that the sinks need; instants become microseconds."""
+    return exports.withColumns({"version_us": F.unix_micros("exported_at"), "sold_us": F.unix_micros("sold_at")}).select(*columns)
+
+
+def newer_versions(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The newest version of each ticket in ``batch``, if it is newer than all ``earlier`` ones."""
+    newest = current_versions(batch, "ticket_id", "version_us")
+    if earlier is None:
+        return newest
+    known = earlier.groupBy(F.col("ticket_id").alias("_id")).agg(F.max("version_us").alias("_known"))
+    return newest.join(known, F.col("ticket_id").eqNullSafe(F.col("_id")) & (F.col("version_us") <= F.col("_known")), "left_anti")
+
+
+def ticket_changes(fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``fresh`` versions with sign 1, and with sign -1 the versions that they replace."""
+    added = fresh.withColumn("sign", F.lit(1))
+    if earlier is None:
+        return added
+    touched = fresh.select(F.col("ticket_id").alias("_id"))
+    old = earlier.select(fresh.columns).join(touched, F.col("ticket_id").eqNullSafe(F.col("_id")), "left_semi")
+    return added.unionByName(current_versions(old, "ticket_id", "version_us").withColumn("sign", F.lit(-1)))
 
 
 def daily_deltas(changes: DataFrame) -> DataFrame:
@@ -100,34 +79,39 @@ def _write_batch(df: DataFrame, out: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(out, name, batch_id))
 
 
+def _store_changes(batch: DataFrame, out: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Append the versions that are news to the sales table; returns them and the signed changes."""
+    spark = batch.sparkSession
+    earlier = _read_batches(spark, out, "sales", before=batch_id)
+    _write_batch(newer_versions(batch, earlier), out, "sales", batch_id)
+    fresh = spark.read.schema(batch.schema).parquet(_batch_path(out, "sales", batch_id))
+    return fresh, ticket_changes(fresh, earlier)
+
+
 def _sink_daily(out: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(daily_deltas(batch), out, "daily_deltas", batch_id)
+        _, changes = _store_changes(batch, out, batch_id)
+        _write_batch(daily_deltas(changes), out, "daily_deltas", batch_id)
     return sink
 
 
 def _sink_ingest(out: str, patrons: DataFrame):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            current = batch.where(F.col("sign") == 1).drop("sign")
-            _write_batch(current, out, "sales", batch_id)
-            _write_batch(unit_deltas(batch), out, "unit_deltas", batch_id)
-            names = current.select(F.trim("customer_name").alias("full_name")).where(is_named("full_name")).distinct()
-            known = patrons.select(patron_full_name().alias("full_name"))
-            earlier = _read_batches(batch.sparkSession, out, "new_customers", before=batch_id)
-            if earlier is not None:
-                known = known.unionByName(earlier.select("full_name"))
-            new = split_person_name(names.join(known, "full_name", "left_anti"), "full_name")
-            _write_batch(new, out, "new_customers", batch_id)
-        finally:
-            batch.unpersist()
+        current, changes = _store_changes(batch, out, batch_id)
+        _write_batch(unit_deltas(changes), out, "unit_deltas", batch_id)
+        names = current.select(F.trim("customer_name").alias("full_name")).where(is_named("full_name")).distinct()
+        known = patrons.select(patron_full_name().alias("full_name"))
+        earlier = _read_batches(batch.sparkSession, out, "new_customers", before=batch_id)
+        if earlier is not None:
+            known = known.unionByName(earlier.select("full_name"))
+        new = split_person_name(names.join(known, "full_name", "left_anti"), "full_name")
+        _write_batch(new, out, "new_customers", batch_id)
     return sink
 
 
 def _read_batches(spark: SparkSession, out: str, name: str, before: int | None = None) -> DataFrame | None:
     base = f"{out.rstrip('/')}/{name}"
-    if not path_exists(spark, base):
+    if before == 0 or not path_exists(spark, base):
         return None
     df = spark.read.parquet(base)
     if before is not None:
@@ -157,9 +141,9 @@ def run_ticket_stream(spark: SparkSession, source: str, out: str, checkpoint: st
         reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    changes = ticket_changes(reader.parquet(folder))
+    versions = ticket_versions(reader.parquet(folder), DAILY if job == "daily" else CARRIED)
     sink = _sink_daily(out) if job == "daily" else _sink_ingest(out, patrons)
-    q = (changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    q = (versions.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 

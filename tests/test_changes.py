@@ -61,6 +61,15 @@ def test_stream_restart_and_replay_equal_batch(spark, root_small, tmp_path):
     assert abs(got.y.values - want.y.values).max() < 1e-6
 
 
+def test_newer_versions_replace_earlier_ones(spark):
+    columns = "ticket_id long, version_us long, store_id long, total double"
+    earlier = spark.createDataFrame([(1, 10, 1, 5.0), (1, 20, 1, 6.0), (2, 10, 1, 7.0), (4, 10, 1, 9.0)], columns)
+    batch = spark.createDataFrame([(1, 25, 2, 8.0), (1, 30, 2, 9.0), (2, 10, 1, 7.0), (3, 5, 1, 1.0), (4, 9, 1, 2.0)], columns)
+    fresh = ST.newer_versions(batch, earlier)
+    got = sorted((r.ticket_id, r.version_us, r.store_id, r.total, r.sign) for r in ST.ticket_changes(fresh, earlier).collect())
+    assert got == [(1, 20, 1, 6.0, -1), (1, 30, 2, 9.0, 1), (3, 5, 1, 1.0, 1)]
+
+
 def test_stream_ingest_equals_batch_deduction(spark, root_small):
     got = P.stream_ticket_ingest(spark, root_small).toPandas().set_index("stock_id").sort_index()
     want = I.deduct_stock_from_sales(spark, root_small).toPandas().set_index("stock_id").sort_index()
