@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from brasa.operators import changes as X
+from brasa.operators.menu import unpivot_recipes
 from brasa.plans import changes as P
 from brasa.plans import inventory as I
 from brasa.plans import sales as S
+from brasa.plans.common import table
 from brasa.sources import files as IO
 from brasa.sources.store import new_version, shared_folder
 from brasa.sources.tables import SCHEMAS
@@ -76,6 +78,21 @@ def test_stream_ingest_equals_batch_deduction(spark, root_small):
     assert abs(got.stock_after - want.stock_after).max() < 1e-6
 
 
+def test_stream_ingest_in_batches_equals_batch_deduction(spark, root_small, tmp_path):
+    src = tmp_path / "incoming"
+    src.mkdir()
+    for i, folder in enumerate(_split_tickets(spark, root_small, 3, tmp_path)):
+        (src / f"{i}.parquet").write_bytes((folder / f"tickets-{i}.parquet").read_bytes())
+    run = shared_folder(spark, "test-runs", new_version())
+    patrons, stock, menu = (table(spark, root_small, name) for name in ("patrons", "store_stock", "menu_products"))
+    for _ in range(2):
+        ST.run_ticket_stream(spark, str(src), f"{run}/out", f"{run}/ck", job="ingest", patrons=patrons, max_files=1)
+    got = ST.stock_after(spark, f"{run}/out", stock, unpivot_recipes(menu)).toPandas().set_index("stock_id").sort_index()
+    want = I.deduct_stock_from_sales(spark, root_small).toPandas().set_index("stock_id").sort_index()
+    assert abs(got.stock_after - want.stock_after).max() < 1e-6
+    assert ST.current_sales(spark, f"{run}/out").count() == table(spark, root_small, "tickets").select("ticket_id").distinct().count()
+
+
 def test_merge_versions_order_and_replay(spark, root_small):
     t = spark.read.schema(SCHEMAS["tickets"]).parquet(f"{root_small}/tickets.parquet")
     a, b = t.randomSplit([0.5, 0.5], seed=7)
