@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 
 from brasa.operators import models as M
@@ -40,3 +42,9 @@ def test_boosting_stops_after_the_best_round(spark):
     wrong = model.transform(rest).where("prediction <> label_d").count() / rest.count()
     assert abs(wrong - errors[-1]) < 1e-12
     assert M.boosting_rounds(train.where("label = 1"), rest) == []
+
+
+def test_independent_fits_run_at_the_same_time():
+    both = threading.Barrier(2, timeout=20)
+    assert sorted(M.side_by_side([both.wait, both.wait])) == [0, 1]
+    assert M.side_by_side([]) == []
