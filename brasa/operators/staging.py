@@ -21,7 +21,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,14 +68,12 @@ def cast_report(df: DataFrame, table_name: str, key: str, conversions: dict[str,
     counts = stats.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("rows_affected"), F.col(f"{c}__bad").alias("unreadable"))
         for c in cols])))
-    values = df.select(key, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("before"), _converted(c, conversions[c]).cast("string").alias("after"),
-                 F.lit(EXAMPLES[conversions[c]]).alias("n")) for c in cols])).alias("x")).select(key, "x.*").where(
-        F.col("before").isNotNull())
-    # A filter on row_number lets Spark keep only the first few rows per column before the shuffle.
-    first = values.withColumn("_r", F.row_number().over(Window.partitionBy("column_name").orderBy(key))).where(
-        F.col("_r") <= F.col("n"))
-    examples = first.groupBy("column_name").agg(F.sort_array(F.collect_list(F.struct("_r", "before", "after"))).alias("_e"))
+    # A limit after a sort keeps only a few rows per task, however many a column has.
+    examples = reduce(DataFrame.unionByName, [
+        df.where(F.col(c).isNotNull()).orderBy(key).limit(EXAMPLES[kind]).select(
+            F.col(key).alias("_k"), F.col(c).alias("before"), _converted(c, kind).cast("string").alias("after")).agg(
+            F.sort_array(F.collect_list(F.struct("_k", "before", "after"))).alias("_e")).select(F.lit(c).alias("column_name"), "_e")
+        for c, kind in conversions.items()])
     kinds = spark.createDataFrame([(c, NEW_TYPE[k]) for c, k in conversions.items()], "column_name string, new_type string")
     return counts.join(kinds, "column_name").join(examples, "column_name", "left").select(
         F.lit(table_name).alias("table_name"), "column_name", F.lit("string").alias("old_type"), "new_type",

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from brasa.operators import staging as S
 
@@ -21,6 +22,14 @@ def test_cast_report_counts_and_first_examples(spark):
     assert rep.loc["supply_qty", "new_type"] == "double"
 
 
+def test_examples_are_found_without_sorting_a_whole_column(spark):
+    # Made-up amounts; only the rows with the smallest keys are shown.
+    df = spark.range(1000).select((1000 - F.col("id")).alias("id"), F.concat(F.lit("S/ "), F.col("id")).alias("paid"))
+    rep = S.cast_report(df, "t", "id", {"paid": "currency"})
+    assert "Window" not in rep._jdf.queryExecution().optimizedPlan().toString()
+    assert rep.first()["examples_before"] == ["S/ 999", "S/ 998", "S/ 997"]
+
+
 def test_chained_stages_follow_their_rules(spark):
     rng = np.random.default_rng(2)
     n = 40
