@@ -44,6 +44,16 @@ def test_boosting_stops_after_the_best_round(spark):
     assert M.boosting_rounds(train.where("label = 1"), rest) == []
 
 
+def test_boosting_fits_at_most_twice(spark, monkeypatch):
+    """Made-up errors that fall until the last round, so the stop lies beyond the first fit."""
+    sizes, fit = [], M.boosted
+    monkeypatch.setattr(M, "boosted", lambda size: sizes.append(size) or fit(1))
+    monkeypatch.setattr(M, "errors_by_round", lambda model, rows: [1 / (i + 1) for i in range(sizes[-1])])
+    rows = made_up_levels(spark)
+    assert len(M.boosting_rounds(rows, rows, most=40, patience=3)) == 40
+    assert sizes == [6, 40]
+
+
 def test_independent_fits_run_at_the_same_time():
     both = threading.Barrier(2, timeout=20)
     assert sorted(M.side_by_side([both.wait, both.wait])) == [0, 1]
